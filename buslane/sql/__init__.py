@@ -1,7 +1,7 @@
 """Reference SQL: what each query returns, stated in DuckDB SQL over the delivered tables.
 
 These statements are independent restatements used to test the Spark jobs;
-the jobs never run them. `stages.sql` restates cleaning and publishing as
+the jobs never run them. `operators/clean_and_publish.sql` restates cleaning and publishing as
 common table expressions; each `<query>.sql` file, kept beside the code of
 its query, is completed with those stages by `statement(name)`.
 """
@@ -11,17 +11,21 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent.parent
-_STAGES = Path(__file__).with_name("stages.sql")
+_STAGES = _ROOT / "operators" / "clean_and_publish.sql"
 
 
 def _query_files() -> dict[str, Path]:
-    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql")) if p.name != "stages.sql"}
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql")) if p != _STAGES}
 
 
 def statement(name: str) -> str:
     """Full DuckDB statement for one query: the shared stages followed by the query."""
-    body = _query_files()[name].read_text().strip().rstrip(";")
-    stages = _STAGES.read_text().strip().rstrip(",")
+    text = _query_files()[name].read_text()
+    body = "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--"))
+    body = body.strip().rstrip(";")
+    stages = "\n".join(
+        line for line in _STAGES.read_text().splitlines() if not line.startswith("--")
+    ).strip()
     if body.upper().startswith("WITH "):
         return f"WITH {stages},\n{body[5:]}"
     return f"WITH {stages}\n{body}"

@@ -1,0 +1,20 @@
+"""Each query against its restatement in DuckDB SQL, on the sf0.01 data folder."""
+
+from __future__ import annotations
+
+import pytest
+
+from buslane.plans import queries
+from buslane.sql import oracle_statements
+from compare import diff, duckdb_rows
+
+STATEMENTS = oracle_statements()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_sql(spark, sf001, name):
+    df = getattr(queries, name)(spark, sf001)
+    cols, expected = duckdb_rows(sf001, STATEMENTS[name])
+    assert df.columns == cols, f"columns {df.columns} vs {cols}"
+    problem = diff(df.collect(), expected)
+    assert not problem, problem
