@@ -11,7 +11,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buslane.operators import charts, cleaning, enrich, publish, quality, reports
+from buslane.operators import (
+    charts,
+    cleaning,
+    enrich,
+    models,
+    network,
+    operations,
+    publish,
+    quality,
+    reports,
+)
 from buslane.plans.inputs import clean_tables, flagged_tables, published_tables, raw_tables
 from buslane.sources.raw import read_raw
 
@@ -193,3 +203,148 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
         [publish.quarantined_rows(df, t) for t, df in flagged.items()],
     )
     return publish.quarantine_summary(quarantine)
+
+
+# ---- operations ------------------------------------------------------------
+
+
+def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.on_time_performance(p["trips"], p["routes"])
+
+
+def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.late_reports(clean_trips(spark, data_dir))
+
+
+def trip_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trip_resend_audit(clean_trips(spark, data_dir))
+
+
+def service_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.service_headways(published_tables(spark, data_dir)["trips"])
+
+
+def delay_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delay_outlier_trips(published_tables(spark, data_dir)["trips"])
+
+
+def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.delay_quantiles(published_tables(spark, data_dir)["trips"])
+
+
+def stop_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.stop_distinct_trips(published_tables(spark, data_dir)["passenger_load"])
+
+
+def top_stops_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.top_stops_share(published_tables(spark, data_dir)["passenger_load"])
+
+
+def route_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.route_daily_summary(p["trips"], p["passenger_load"], p["fuel_expenses"])
+
+
+def route_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.route_monthly_rollup(p["trips"], p["routes"])
+
+
+def stop_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.stop_boardings(p["passenger_load"], p["stops"])
+
+
+def fleet_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.fleet_by_route(p["buses"], p["routes"])
+
+
+def fuel_cost_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.fuel_cost_monthly(published_tables(spark, data_dir)["fuel_expenses"])
+
+
+def fuel_per_passenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.fuel_per_passenger(p["fuel_expenses"], p["routes"], p["trips"], p["passenger_load"])
+
+
+def passenger_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.passenger_km(p["passenger_load"], p["trips"], p["routes"])
+
+
+def capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.capacity_shortfall(p["passenger_load"], p["trips"], p["buses"])
+
+
+def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.weekend_effect(p["passenger_load"], p["trips"], p["routes"])
+
+
+def time_band_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.time_band_load(p["passenger_load"], p["trips"])
+
+
+def distance_band_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.distance_band_delay(p["trips"], p["routes"])
+
+
+def bus_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.bus_type_mix(published_tables(spark, data_dir)["buses"])
+
+
+def stop_position_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return operations.stop_position_load(p["passenger_load"], p["trips"], p["route_stops"])
+
+
+def route_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.route_name_conflicts(published_tables(spark, data_dir)["routes"])
+
+
+# ---- network ---------------------------------------------------------------
+
+
+def route_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_sequence_check(published_tables(spark, data_dir)["route_stops"])
+
+
+def route_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return network.route_path_length(p["route_stops"], p["stops"], p["routes"])
+
+
+def nearby_stop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.nearby_stop_pairs(published_tables(spark, data_dir)["stops"])
+
+
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.network_components(published_tables(spark, data_dir)["route_stops"])
+
+
+def transfer_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.transfer_hops(published_tables(spark, data_dir)["route_stops"])
+
+
+# ---- models ----------------------------------------------------------------
+
+
+def delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return models.delay_model(p["trips"], p["routes"])
+
+
+def demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return models.demand_model(p["passenger_load"], p["trips"], p["routes"])
+
+
+def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = published_tables(spark, data_dir)
+    return models.route_clusters(p["trips"], p["routes"], p["passenger_load"])
