@@ -4,9 +4,12 @@ raw       -> the tables as delivered, missing-value tokens read as null
 clean     -> each raw table through its cleaner
 published -> clean tables conformed and validated, quarantined rows removed
 
-Nothing runs until a result is written or collected; Catalyst sees the
-whole chain from the Parquet scan to the report, so column pruning and
-filter push-down reach the files.
+raw and clean are lazy: Catalyst sees the chain from the Parquet scan to
+the result, so column pruning and filter push-down reach the files.
+Published tables are what the publish job wrote: the first request in a
+session runs the clean and publish jobs for that data folder, later
+requests read the written tables (`published_tables_lazy` builds the same
+rows as one plan without writing).
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buslane.operators.cleaning import clean_all
 from buslane.operators.publish import flag_all, published_rows
+from buslane.plans.jobs import published_from_snapshot
 from buslane.sources.raw import read_raw_tables
 
 
@@ -30,5 +34,9 @@ def flagged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return flag_all(clean_tables(spark, data_dir))
 
 
-def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def published_tables_lazy(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: published_rows(df) for t, df in flagged_tables(spark, data_dir).items()}
+
+
+def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return published_from_snapshot(spark, data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buslane.operators import (
     charts,
@@ -22,7 +23,10 @@ from buslane.operators import (
     quality,
     reports,
 )
+from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, flagged_tables, published_tables, raw_tables
+from buslane.session import state_root
+from buslane.sources.versioned import new_run_id
 from buslane.sources.raw import read_raw
 
 
@@ -348,3 +352,70 @@ def demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     p = published_tables(spark, data_dir)
     return models.route_clusters(p["trips"], p["routes"], p["passenger_load"])
+
+
+# ---- write jobs ------------------------------------------------------------
+
+
+def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, clean and write the seven tables; raw, duplicate and clean rows per table."""
+    _, _, stats = jobs.run_clean(spark, data_dir)
+    return stats
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, validate and publish; published and quarantined rows per table."""
+    clean_ts, _, _ = jobs.run_clean(spark, data_dir)
+    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items()}
+    ts, _, manifest = jobs.run_publish(spark, data_dir, clean)
+    return jobs.publish_counts(ts, manifest)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the six reports from the published tables as stored report tables."""
+    return jobs.run_reports(spark, data_dir, published_tables(spark, data_dir))
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables to reports in one run: clean, validate, publish, rebuild the reports."""
+    clean_ts, _, stats = jobs.run_clean(spark, data_dir)
+    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items()}
+    ts, _, manifest = jobs.run_publish(spark, data_dir, clean)
+    published = {t: jobs.read_published(ts, t, manifest) for t in clean}
+    jobs.run_reports(spark, data_dir, published).collect()
+    counts = jobs.publish_counts(ts, manifest)
+    return stats.join(counts, "table_name").select("table_name", "raw_rows", "clean_rows", "published_rows")
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the published tables as CSV folders; data lines read back per table."""
+    _, paths = jobs.run_csv_export(spark, data_dir, published_tables(spark, data_dir))
+    return reduce(
+        DataFrame.unionByName,
+        [
+            jobs.read_csv_typed(spark, p, t).agg(
+                F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("csv_rows")
+            )
+            for t, p in paths.items()
+        ],
+    )
+
+
+def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported CSV folders back into typed tables by column position."""
+    _, paths = jobs.run_csv_export(spark, data_dir, published_tables(spark, data_dir))
+    return jobs.run_csv_typed_load(spark, data_dir, paths)
+
+
+def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current trips: clean reports merged month by month, the latest report of a trip wins."""
+    root = state_root(spark, f"trip_upsert/{new_run_id()}")
+    return jobs.upsert_in_batches(spark, root, clean_trips(spark, data_dir), "trip_id", jobs.trip_winner)
+
+
+def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current head counts: clean counts merged month by month, the latest recount wins."""
+    root = state_root(spark, f"load_upsert/{new_run_id()}")
+    return jobs.upsert_in_batches(
+        spark, root, clean_passenger_load(spark, data_dir), "load_id", jobs.load_winner
+    )
