@@ -111,7 +111,10 @@ def clean_buses(raw: DataFrame, capacity=CAPACITY_RANGE, types=BUS_TYPES,
 
 def _trips_parsed(raw: DataFrame) -> DataFrame:
     """Copies removed and both times parsed (full precision and cut to seconds)."""
-    df = raw.dropDuplicates()
+    return _parse_trip_times(raw.dropDuplicates())
+
+
+def _parse_trip_times(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "_sched": parse_timestamp("scheduled_time"),
@@ -256,3 +259,42 @@ def _all(preds):
     for p in preds[1:]:
         out = out & p
     return out
+
+
+def trip_verdicts(rows: DataFrame, delay=STATED_DELAY_RANGE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row by row, the clean_trips rules without removing copies.
+
+    For rows already free of exact copies (a streaming batch checked
+    against earlier batches): the clean columns plus reject_reason, null
+    when the row is kept, else time_format or stated_delay.
+    """
+    df = _parse_trip_times(rows).withColumn("_stated", parse_number("delay_minutes"))
+    reason = F.when(~times_ok(), F.lit("time_format")).when(
+        ~F.coalesce(F.col("_stated").between(*delay), F.lit(False)), F.lit("stated_delay")
+    )
+    return df.select(
+        "trip_id",
+        "route_id",
+        F.col("_sched_s").alias("scheduled_time"),
+        F.col("_actual_s").alias("actual_time"),
+        F.bround(minutes_between("_sched", "_actual"), 0).cast("int").alias("delay_minutes"),
+        "logged_at",
+        reason.alias("reject_reason"),
+        *keep,
+    )
+
+
+def load_verdicts(rows: DataFrame, count=PASSENGER_RANGE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Row by row, the clean_passenger_load rules without removing copies.
+
+    reject_reason is null when kept, else passenger_count (outside 1..100
+    or not a number) or missing_field (another field is null).
+    """
+    df = rows.withColumn("passenger_count", parse_number("passenger_count"))
+    others = _all([F.col(c).isNotNull() for c in ("load_id", "trip_id", "stop_id", "logged_at")])
+    reason = F.when(
+        ~F.coalesce(F.col("passenger_count").between(*count), F.lit(False)), F.lit("passenger_count")
+    ).when(~others, F.lit("missing_field"))
+    return df.select(
+        "load_id", "trip_id", "stop_id", "passenger_count", "logged_at", reason.alias("reject_reason"), *keep
+    )

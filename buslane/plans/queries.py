@@ -27,6 +27,8 @@ from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, flagged_tables, published_tables, raw_tables
 from buslane.session import state_root
 from buslane.sources.versioned import new_run_id
+from buslane.streaming.ingest import HourlyDelay, IngestStream, RouteDayLoad
+from buslane.tables import table_path
 from buslane.sources.raw import read_raw
 
 
@@ -419,3 +421,46 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upsert_in_batches(
         spark, root, clean_passenger_load(spark, data_dir), "load_id", jobs.load_winner
     )
+
+
+# ---- streams -----------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, table: str) -> IngestStream:
+    return IngestStream(spark, table, state_root(spark, f"streams/{table}/{new_run_id()}"))
+
+
+def _file_glob(data_dir: str, table: str) -> str:
+    return table_path(data_dir, table).rsplit("/", 1)[1]
+
+
+def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip reports cleaned as a stream of arriving files; the clean rows appended so far."""
+    stream = _stream(spark, "trips")
+    stream.run(data_dir, _file_glob(data_dir, "trips"))
+    return stream.clean_rows()
+
+
+def stream_load_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head counts cleaned as a stream of arriving files; the clean rows appended so far."""
+    stream = _stream(spark, "passenger_load")
+    stream.run(data_dir, _file_glob(data_dir, "passenger_load"))
+    return stream.clean_rows()
+
+
+def stream_hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay per route and clock hour, kept up to date from the trip stream."""
+    stream = _stream(spark, "trips")
+    hourly = HourlyDelay(stream)
+    stream.extra.append(hourly)
+    stream.run(data_dir, _file_glob(data_dir, "trips"))
+    return hourly.result()
+
+
+def stream_route_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per route and service day, kept up to date from the head-count stream."""
+    stream = _stream(spark, "passenger_load")
+    route_day = RouteDayLoad(stream, published_tables(spark, data_dir)["trips"])
+    stream.extra.append(route_day)
+    stream.run(data_dir, _file_glob(data_dir, "passenger_load"))
+    return route_day.result()
