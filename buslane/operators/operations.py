@@ -438,3 +438,57 @@ def trip_resend_audit(clean_trips: DataFrame) -> DataFrame:
         "last_logged_at",
         (F.col("_last.delay_minutes") - F.col("_first.delay_minutes")).alias("delay_change"),
     )
+
+
+def dashboard_measures(p: dict[str, DataFrame], fare: int = 15) -> DataFrame:
+    """page, measure, value: the headline figures of the four dashboard pages.
+
+    route_overview, delay_analysis, passenger_load and financial_summary;
+    every figure is one aggregate over a published table (fuel and
+    passengers each counted once), so the whole sheet is a handful of
+    single-pass jobs unioned into about twenty rows.
+    """
+    routes, buses, trips, loads, fuel = (
+        p["routes"], p["buses"], p["trips"], p["passenger_load"], p["fuel_expenses"]
+    )
+
+    def sheet(page: str, df: DataFrame, measures: dict) -> DataFrame:
+        wide = df.agg(*[F.coalesce(expr.cast("double"), F.lit(0.0)).alias(name) for name, expr in measures.items()])
+        long = wide.unpivot([], list(measures), "measure", "value")
+        return long.select(F.lit(page).alias("page"), "measure", "value")
+
+    overview = sheet("route_overview", routes, {
+        "routes": F.count(F.lit(1)),
+        "route_names": F.count_distinct("route_name"),
+        "origin_hubs": F.count_distinct("start_stop"),
+        "total_route_km": F.sum("distance_km"),
+        "avg_route_km": F.avg("distance_km"),
+    })
+    fleet = sheet("route_overview", buses, {
+        "buses": F.count(F.lit(1)),
+        "total_seats": F.sum("capacity"),
+        "avg_capacity": F.avg("capacity"),
+    })
+    delays = sheet("delay_analysis", trips, {
+        "trips": F.count(F.lit(1)),
+        "avg_delay": F.avg("delay_minutes"),
+        "max_delay": F.max("delay_minutes"),
+        "on_time_pct": F.avg((F.col("delay_minutes") <= ON_TIME_MAX_DELAY).cast("double")) * 100,
+        "over_20_min_pct": F.avg((F.col("delay_minutes") > 20).cast("double")) * 100,
+    })
+    load = sheet("passenger_load", loads, {
+        "load_rows": F.count(F.lit(1)),
+        "passengers": F.sum("passenger_count"),
+        "avg_passengers": F.avg("passenger_count"),
+        "max_passengers": F.max("passenger_count"),
+        "stops_served": F.approx_count_distinct("stop_id"),
+    })
+    money = sheet("financial_summary", fuel, {
+        "fuel_bills": F.count(F.lit(1)),
+        "total_fuel_cost": F.sum("fuel_cost"),
+        "avg_bill": F.avg("fuel_cost"),
+    })
+    revenue = sheet("financial_summary", loads, {
+        "estimated_revenue": F.sum("passenger_count") * fare,
+    })
+    return overview.unionByName(fleet).unionByName(delays).unionByName(load).unionByName(money).unionByName(revenue)

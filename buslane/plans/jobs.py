@@ -26,6 +26,10 @@ from buslane.sources.raw import read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
 from buslane.tables import SPECS, TABLES
 
+# Publish versions committed in this session, per data folder: reports in
+# one session publish once and then read the written tables.
+_SNAPSHOTS: dict[tuple[str, str], tuple[TableSet, dict]] = {}
+
 REPORTS = (
     "delayed_routes",
     "underutilized_routes",
@@ -49,12 +53,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _count_rows(spark: SparkSession, name_col: str, counts: dict[str, int], value_col: str) -> DataFrame:
-    return spark.createDataFrame(
-        [(k, int(v)) for k, v in counts.items()], f"{name_col} string, {value_col} bigint"
-    )
-
-
 # ---- clean -----------------------------------------------------------------
 
 
@@ -151,6 +149,7 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
     paths["quarantine"] = ts.write(run, "quarantine", quarantine)
     manifest = {"run_id": run, "tables": paths, "info": {}}
     ts.commit(run, paths)
+    _SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = (ts, manifest)
     return ts, run, manifest
 
 
@@ -171,10 +170,6 @@ def publish_counts(ts: TableSet, manifest: dict) -> DataFrame:
 
 # ---- session snapshots -----------------------------------------------------
 
-# Publish versions built in this session, per data folder: reports in one
-# session publish once and then read the written tables.
-_SNAPSHOTS: dict[tuple[str, str], tuple[TableSet, dict]] = {}
-
 
 def published_snapshot(spark: SparkSession, data_dir: str, refresh: bool = False):
     """(set, manifest) of the data folder's published tables, built once per session."""
@@ -182,8 +177,7 @@ def published_snapshot(spark: SparkSession, data_dir: str, refresh: bool = False
     if refresh or key not in _SNAPSHOTS:
         clean_ts, _, _ = run_clean(spark, data_dir)
         clean = {t: spark.read.parquet(clean_ts.current()[t]) for t in TABLES}
-        ts, _, manifest = run_publish(spark, data_dir, clean)
-        _SNAPSHOTS[key] = (ts, manifest)
+        run_publish(spark, data_dir, clean)
     return _SNAPSHOTS[key]
 
 

@@ -314,6 +314,10 @@ def route_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.route_name_conflicts(published_tables(spark, data_dir)["routes"])
 
 
+def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.dashboard_measures(published_tables(spark, data_dir))
+
+
 # ---- network ---------------------------------------------------------------
 
 

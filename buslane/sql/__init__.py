@@ -20,7 +20,12 @@ def _query_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """Full DuckDB statement for one query: the shared stages followed by the query."""
-    text = _query_files()[name].read_text()
+    return statement_from_file(str(_query_files()[name]))
+
+
+def statement_from_file(path: str) -> str:
+    """Full DuckDB statement for a query file that reads the shared stages."""
+    text = Path(path).read_text()
     body = "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--"))
     body = body.strip().rstrip(";")
     stages = "\n".join(
