@@ -46,7 +46,8 @@ def _java_class() -> str:
     return "[" + "".join(f"\\x{{{cp:x}}}" for cp in WHITESPACE_CODEPOINTS) + "]"
 
 
-STRIP_PATTERN = f"^{_java_class()}+|{_java_class()}+$"
+WHITESPACE_CLASS = _java_class()
+STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def null_tokens(col: str | Column) -> Column:
