@@ -137,11 +137,18 @@ def delay_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def stop_distinct_trips(loads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per stop: exact head-count rows and a HyperLogLog estimate of distinct trips (~1% error)."""
+def stop_distinct_trips(loads: DataFrame) -> DataFrame:
+    """Per stop: head-count rows and the number of distinct trips counted there.
+
+    The count is exact. A HyperLogLog sketch would be cheaper but misses by
+    one or two on stops with a dozen trips, which a 5% error bound does not
+    allow. Spark plans a single distinct count in two steps, grouping by
+    (stop, trip) and then counting per stop, both combined map-side, so the
+    central terminus does not land whole in one task.
+    """
     return loads.groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("load_rows"),
-        F.approx_count_distinct("trip_id", rsd).cast("double").alias("distinct_trips"),
+        F.count_distinct("trip_id").cast("double").alias("distinct_trips"),
     )
 
 
