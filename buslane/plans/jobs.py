@@ -228,7 +228,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
     "lineSep": "\n",
 }
@@ -239,11 +238,26 @@ def published_schema(table: str) -> str:
     return ", ".join(f"{c} {types[c]}" for c in SPECS[table].columns)
 
 
+def csv_ready(df: DataFrame) -> DataFrame:
+    """Times as text: yyyy-MM-dd HH:mm:ss, with the fraction of a second only when there is one.
+
+    Report times are whole seconds; arrival stamps (logged_at) carry
+    microseconds, which a fixed seconds-only layout would drop, so the
+    exact text form is written and read back losslessly.
+    """
+    return df.select(
+        *[
+            F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def run_csv_export(spark: SparkSession, data_dir: str, published: dict[str, DataFrame]) -> tuple[TableSet, dict]:
     """Write each published table as a CSV folder with a header; commit the export as a set."""
     ts = table_set(spark, data_dir, "csv_export")
     run = new_run_id()
-    paths = {t: ts.write(run, t, published[t], fmt="csv", **CSV_OPTIONS) for t in TABLES}
+    paths = {t: ts.write(run, t, csv_ready(published[t]), fmt="csv", **CSV_OPTIONS) for t in TABLES}
     ts.commit(run, paths)
     return ts, paths
 
