@@ -42,13 +42,18 @@ def _strip_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.withColumns({c: strip(c) for c in columns})
 
 
-def clean_routes(raw: DataFrame) -> DataFrame:
+def _distinct(raw: DataFrame, deduplicated: bool) -> DataFrame:
+    return raw if deduplicated else raw.dropDuplicates()
+
+
+def clean_routes(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Copies removed, names stripped, distance parsed, rows with any null dropped.
 
     Zero, negative and fractional distances are kept, as is a name of only
-    white space (it becomes empty text).
+    white space (it becomes empty text). deduplicated=True skips the copy
+    removal for input that is already free of exact copies.
     """
-    df = raw.dropDuplicates()
+    df = _distinct(raw, deduplicated)
     df = _strip_columns(df, ("route_name", "start_stop", "end_stop"))
     df = df.withColumn("distance_km", parse_number("distance_km"))
     return df.na.drop("any").select(
@@ -61,34 +66,34 @@ def stop_in_area(lat: str = "latitude", lon: str = "longitude", area=SERVICE_ARE
     return F.col(lat).between(lat_lo, lat_hi) & F.col(lon).between(lon_lo, lon_hi)
 
 
-def _stops_parsed(raw: DataFrame) -> DataFrame:
-    df = raw.dropDuplicates()
+def _stops_parsed(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
+    df = _distinct(raw, deduplicated)
     df = _strip_columns(df, ("stop_name",))
     return df.withColumns(
         {"latitude": parse_number("latitude"), "longitude": parse_number("longitude")}
     )
 
 
-def clean_stops(raw: DataFrame, area=SERVICE_AREA) -> DataFrame:
+def clean_stops(raw: DataFrame, area=SERVICE_AREA, deduplicated: bool = False) -> DataFrame:
     """Copies removed, name stripped, only stops inside the service area's box.
 
     There is no drop of other nulls: a stop with a null name survives.
     """
-    return _stops_parsed(raw).where(stop_in_area(area=area)).select(
+    return _stops_parsed(raw, deduplicated).where(stop_in_area(area=area)).select(
         "stop_id", "stop_name", "latitude", "longitude"
     )
 
 
-def clean_route_stops(raw: DataFrame) -> DataFrame:
+def clean_route_stops(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Copies removed, stop_order parsed, rows with any null dropped, order > 0 kept."""
-    df = raw.dropDuplicates().withColumn("stop_order", parse_number("stop_order"))
+    df = _distinct(raw, deduplicated).withColumn("stop_order", parse_number("stop_order"))
     return df.na.drop("any").where(F.col("stop_order") > 0).select(
         "id", "route_id", "stop_id", "stop_order"
     )
 
 
-def _buses_parsed(raw: DataFrame) -> DataFrame:
-    df = raw.dropDuplicates()
+def _buses_parsed(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
+    df = _distinct(raw, deduplicated)
     df = _strip_columns(df, ("bus_type",))
     return df.withColumn("capacity", parse_number("capacity"))
 
@@ -98,20 +103,20 @@ def capacity_ok(col: str = "capacity", capacity=CAPACITY_RANGE):
 
 
 def clean_buses(raw: DataFrame, capacity=CAPACITY_RANGE, types=BUS_TYPES,
-                default=DEFAULT_BUS_TYPE) -> DataFrame:
+                default=DEFAULT_BUS_TYPE, deduplicated: bool = False) -> DataFrame:
     """Copies removed, type stripped, capacity in range, unknown types set to the default.
 
     The type test is exact: `express` or `AC  Sleeper` become the default.
     A null route_id survives.
     """
-    df = _buses_parsed(raw).where(capacity_ok(capacity=capacity))
+    df = _buses_parsed(raw, deduplicated).where(capacity_ok(capacity=capacity))
     bus_type = F.when(F.col("bus_type").isin(*types), F.col("bus_type")).otherwise(F.lit(default))
     return df.select("bus_id", bus_type.alias("bus_type"), "capacity", "route_id")
 
 
-def _trips_parsed(raw: DataFrame) -> DataFrame:
+def _trips_parsed(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Copies removed and both times parsed (full precision and cut to seconds)."""
-    return _parse_trip_times(raw.dropDuplicates())
+    return _parse_trip_times(_distinct(raw, deduplicated))
 
 
 def _parse_trip_times(df: DataFrame) -> DataFrame:
@@ -129,23 +134,23 @@ def times_ok():
     return F.col("_sched").isNotNull() & F.col("_actual").isNotNull()
 
 
-def _trips_checked(raw: DataFrame, delay=STATED_DELAY_RANGE) -> DataFrame:
+def _trips_checked(raw: DataFrame, delay=STATED_DELAY_RANGE, deduplicated: bool = False) -> DataFrame:
     """Rows with both times and a stated delay in range, before the delay is recomputed."""
-    df = _trips_parsed(raw).where(times_ok())
+    df = _trips_parsed(raw, deduplicated).where(times_ok())
     df = df.withColumn("_stated", parse_number("delay_minutes"))
     return df.where(F.col("_stated").between(*delay)).withColumn(
         "_recomputed", F.bround(minutes_between("_sched", "_actual"), 0).cast("int")
     )
 
 
-def clean_trips(raw: DataFrame, delay=STATED_DELAY_RANGE) -> DataFrame:
+def clean_trips(raw: DataFrame, delay=STATED_DELAY_RANGE, deduplicated: bool = False) -> DataFrame:
     """Copies removed, times parsed, stated delay checked, delay recomputed from the times.
 
     The recomputed delay (actual - scheduled, in minutes, rounded half to
     even) is not checked again, so it may be negative or above 120. Times
     are cut to whole seconds. Re-sent reports of one trip all survive.
     """
-    return _trips_checked(raw, delay).select(
+    return _trips_checked(raw, delay, deduplicated).select(
         "trip_id",
         "route_id",
         F.col("_sched_s").alias("scheduled_time"),
@@ -170,31 +175,31 @@ def delay_disagreements(raw: DataFrame, delay=STATED_DELAY_RANGE) -> DataFrame:
     )
 
 
-def _loads_parsed(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates().withColumn("passenger_count", parse_number("passenger_count"))
+def _loads_parsed(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return _distinct(raw, deduplicated).withColumn("passenger_count", parse_number("passenger_count"))
 
 
-def clean_passenger_load(raw: DataFrame, count=PASSENGER_RANGE) -> DataFrame:
+def clean_passenger_load(raw: DataFrame, count=PASSENGER_RANGE, deduplicated: bool = False) -> DataFrame:
     """Copies removed, count parsed and kept in 1..100, rows with any null dropped.
 
     Fractional counts are kept as parsed; recounts sharing a load_id all survive.
     """
-    df = _loads_parsed(raw).where(F.col("passenger_count").between(*count))
+    df = _loads_parsed(raw, deduplicated).where(F.col("passenger_count").between(*count))
     return df.na.drop("any").select(
         "load_id", "trip_id", "stop_id", "passenger_count", "logged_at"
     )
 
 
-def _fuel_parsed(raw: DataFrame) -> DataFrame:
-    return raw.dropDuplicates().withColumn("fuel_cost", parse_number("fuel_cost"))
+def _fuel_parsed(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return _distinct(raw, deduplicated).withColumn("fuel_cost", parse_number("fuel_cost"))
 
 
-def clean_fuel_expenses(raw: DataFrame) -> DataFrame:
+def clean_fuel_expenses(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Copies removed, cost parsed and positive, rows with any null dropped, date normalised.
 
     Several bills for one route and date are all kept.
     """
-    df = _fuel_parsed(raw).where(F.col("fuel_cost") > 0).na.drop("any")
+    df = _fuel_parsed(raw, deduplicated).where(F.col("fuel_cost") > 0).na.drop("any")
     df = df.withColumn("date", parse_date("date")).na.drop(subset=["date"])
     return df.select("expense_id", "route_id", "fuel_cost", "date")
 

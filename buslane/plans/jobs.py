@@ -16,11 +16,11 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.operators import operations, publish, quality, reports
-from buslane.operators.cleaning import clean_all
+from buslane.operators import operations, publish, reports
+from buslane.operators.cleaning import CLEANERS, clean_all
 from buslane.session import state_root
 from buslane.sources.raw import read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
@@ -59,16 +59,33 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFrame]:
     """Profile the seven raw tables, write the seven clean tables, commit them together.
 
-    Returns the set, the run id and a DataFrame of table_name, raw_rows,
-    duplicate_rows, clean_rows (computed from the written tables).
+    Each table is scanned and shuffled once: the copy removal groups on all
+    columns and counts copies, and the profile (rows delivered, surplus
+    copies) is read from observed metrics of that same write job instead of
+    a second pass. Returns the set, the run id and a DataFrame of
+    table_name, raw_rows, duplicate_rows, clean_rows.
     """
     ts = table_set(spark, data_dir, "clean")
     run = new_run_id()
     raw = read_raw_tables(spark, data_dir)
-    profile = quality.profile_tables(raw).select("table_name", "row_count", "duplicate_rows")
-    profile_path = ts.write(run, "_profile", profile)
-    clean = clean_all(raw)
-    paths = {t: ts.write(run, t, clean[t]) for t in TABLES}
+    paths, profile = {}, []
+    for t in TABLES:
+        cols = raw[t].columns
+        # One shuffle per table: group on every column (nulls equal), keeping how many
+        # copies each distinct row had; the cleaner then skips its own copy removal.
+        distinct = raw[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        seen = Observation(f"profile_{t}")
+        observed = distinct.observe(
+            seen,
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+        )
+        clean = CLEANERS[t](observed.select(*cols), deduplicated=True)
+        paths[t] = ts.write(run, t, clean)
+        m = seen.get
+        profile.append((t, int(m["raw_rows"]), int(m["raw_rows"]) - int(m["distinct_rows"])))
+    profile_df = spark.createDataFrame(profile, "table_name string, row_count bigint, duplicate_rows bigint")
+    profile_path = ts.write(run, "_profile", profile_df)
     ts.commit(run, paths, {"profile": profile_path})
     written = _union(
         [
