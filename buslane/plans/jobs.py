@@ -14,6 +14,7 @@ folder it was built from, so different data sets never mix.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,23 @@ REPORTS = (
 )
 
 
+# Publish order: each wave only references tables of earlier waves.
+PUBLISH_WAVES = (
+    ("routes", "stops"),
+    ("route_stops", "buses", "trips", "fuel_expenses"),
+    ("passenger_load",),
+)
+
+
+def _in_parallel(fn, items):
+    """fn over items as concurrent Spark jobs (one driver thread each); results in item order."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
 def _dataset_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
@@ -68,22 +86,26 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
     ts = table_set(spark, data_dir, "clean")
     run = new_run_id()
     raw = read_raw_tables(spark, data_dir)
-    paths, profile = {}, []
-    for t in TABLES:
+
+    def clean_one(t: str) -> tuple[str, str, int, int]:
         cols = raw[t].columns
         # One shuffle per table: group on every column (nulls equal), keeping how many
         # copies each distinct row had; the cleaner then skips its own copy removal.
         distinct = raw[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        seen = Observation(f"profile_{t}")
+        seen = Observation(f"profile_{t}_{run}")
         observed = distinct.observe(
             seen,
             F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
         )
-        clean = CLEANERS[t](observed.select(*cols), deduplicated=True)
-        paths[t] = ts.write(run, t, clean)
+        path = ts.write(run, t, CLEANERS[t](observed.select(*cols), deduplicated=True))
         m = seen.get
-        profile.append((t, int(m["raw_rows"]), int(m["raw_rows"]) - int(m["distinct_rows"])))
+        return t, path, int(m["raw_rows"]), int(m["raw_rows"]) - int(m["distinct_rows"])
+
+    # The seven tables are independent: their jobs run side by side.
+    done = _in_parallel(clean_one, TABLES)
+    paths = {t: path for t, path, _, _ in done}
+    profile = [(t, rows, dups) for t, _, rows, dups in done]
     profile_df = spark.createDataFrame(profile, "table_name string, row_count bigint, duplicate_rows bigint")
     profile_path = ts.write(run, "_profile", profile_df)
     ts.commit(run, paths, {"profile": profile_path})
@@ -144,9 +166,8 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
     run = new_run_id()
     paths: dict[str, str] = {}
     staged: dict[str, DataFrame] = {}
-    for i, t in enumerate(TABLES):
-        if stop_after is not None and i >= stop_after:
-            return ts, run, None
+
+    def validate(t: str) -> str:
         parents = {
             fk.parent: staged[fk.parent].where(F.col("state") == "published")
             for fk in SPECS[t].foreign_keys
@@ -154,9 +175,22 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
         flagged = publish.flag_table(clean[t], t, parents).withColumn(
             "state", F.when(F.col("reason").isNull(), "published").otherwise("quarantined")
         )
-        paths[t] = ts.table_path(run, t)
-        flagged.write.mode("errorifexists").partitionBy("state").parquet(paths[t])
-        staged[t] = spark.read.schema(_flagged_schema(t)).parquet(paths[t])
+        path = ts.table_path(run, t)
+        flagged.write.mode("errorifexists").partitionBy("state").parquet(path)
+        return path
+
+    # Tables whose parents are validated run side by side, parents first.
+    order = list(TABLES)
+    limit = len(order) if stop_after is None else stop_after
+    for wave in PUBLISH_WAVES:
+        todo = [t for t in wave if order.index(t) < limit]
+        for t, path in zip(todo, _in_parallel(validate, todo)):
+            paths[t] = path
+            staged[t] = spark.read.schema(_flagged_schema(t)).parquet(path)
+        if len(todo) < len(wave):
+            return ts, run, None
+    if stop_after is not None and stop_after < len(order):
+        return ts, run, None
     quarantine = _union(
         [
             publish.quarantined_rows(staged[t].where(F.col("state") == "quarantined").drop("state"), t)

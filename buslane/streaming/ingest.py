@@ -172,10 +172,13 @@ class HourlyDelay:
 
     A trip is too late, and left out, when its scheduled time is more than
     30 days before the greatest scheduled time among trips logged strictly
-    earlier. That greatest time combines the maximum of earlier batches
-    (one row per batch in the `marks` table) with a running maximum inside
-    the batch, taken per minute of logging and then within the minute, so
-    no window spans more than one minute's rows.
+    earlier. The `marks` table keeps, per batch, the greatest scheduled time
+    per minute of logging; a batch looks up the marks of earlier batches by
+    logging minute (so the rule follows logging time even if files arrive
+    out of order), adds its own per-minute maxima, and takes a running
+    maximum over minutes, then within the minute. Only minutes inside the
+    batch's logging span are read individually; everything before is one
+    number, so no window spans more than the batch's own time range.
     """
 
     def __init__(self, stream: IngestStream, lateness_days: int = LATENESS_DAYS):
@@ -187,23 +190,32 @@ class HourlyDelay:
 
     def __call__(self, clean: DataFrame, batch_id: int) -> None:
         spark = self.stream.spark
-        marks = _read(spark, self.path("marks"), "max_scheduled timestamp_ntz, batch_id bigint")
-        carried = None
-        if marks is not None:
-            carried = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_scheduled")).collect()[0][0]
         rows = clean.select("route_id", "scheduled_time", "delay_minutes", "logged_at").withColumn(
             "_t", _micros("logged_at")
         ).withColumn("_minute", F.floor(F.col("_t") / 60_000_000))
         per_minute = rows.groupBy("_minute").agg(F.max("scheduled_time").alias("_mmax"))
+        span = per_minute.agg(F.min("_minute"), F.max("_minute")).collect()[0]
+        marks = _read(spark, self.path("marks"), "_minute bigint, _mmax timestamp_ntz, batch_id bigint")
+        before_span = None
+        if marks is not None and span[0] is not None:
+            earlier = marks.where(F.col("batch_id") < batch_id)
+            before_span = earlier.where(F.col("_minute") < span[0]).agg(F.max("_mmax")).collect()[0][0]
+            inside = earlier.where(F.col("_minute").between(span[0], span[1])).select("_minute", "_mmax")
+            per_minute_all = per_minute.unionByName(inside).groupBy("_minute").agg(F.max("_mmax").alias("_mmax"))
+            # Earlier batches' rows of the same minute were logged before this batch's.
+            same_minute_earlier = inside.groupBy("_minute").agg(F.max("_mmax").alias("_prev_same"))
+        else:
+            per_minute_all = per_minute
+            same_minute_earlier = None
         before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_minute.select("_minute", F.max("_mmax").over(before).alias("_earlier_minutes"))
+        prefix = per_minute_all.select("_minute", F.max("_mmax").over(before).alias("_earlier_minutes"))
         within = Window.partitionBy("_minute").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
         rows = rows.withColumn("_same_minute", F.max("scheduled_time").over(within)).join(prefix, "_minute")
-        highest = F.greatest(
-            F.col("_earlier_minutes"),
-            F.col("_same_minute"),
-            F.lit(carried).cast("timestamp_ntz"),
-        )
+        parts = [F.col("_earlier_minutes"), F.col("_same_minute"), F.lit(before_span).cast("timestamp_ntz")]
+        if same_minute_earlier is not None:
+            rows = rows.join(same_minute_earlier, "_minute", "left")
+            parts.append(F.col("_prev_same"))
+        highest = F.greatest(*parts)
         limit = highest - F.expr(f"INTERVAL {self.lateness_days} DAYS")
         kept = rows.where(highest.isNull() | (F.col("scheduled_time") >= limit))
         partial = kept.groupBy("route_id", hour_start("scheduled_time").alias("window_start")).agg(
@@ -212,10 +224,9 @@ class HourlyDelay:
             F.max("delay_minutes").alias("max_delay"),
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         _overwrite_partitions(partial, self.path("hourly_partials"), "batch_id")
-        mark = clean.agg(F.max("scheduled_time").alias("max_scheduled")).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
+        _overwrite_partitions(
+            per_minute.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path("marks"), "batch_id"
         )
-        _overwrite_partitions(mark, self.path("marks"), "batch_id")
 
     def result(self) -> DataFrame:
         partials = self.stream.spark.read.parquet(self.path("hourly_partials"))

@@ -47,10 +47,18 @@ def landing(spark, sf0001):
 
 
 def _stage_files(folder, upto):
-    """Place the first `upto` arrival files in the landing folder the stream watches."""
+    """Place the first `upto` arrival files in the landing folder, in arrival order.
+
+    The file source takes new files oldest first, so each file gets its own
+    modification time.
+    """
     for i in range(upto):
+        target = f"{folder}/landing/arrival{i}.parquet"
+        if os.path.exists(target):
+            continue
         (src,) = glob.glob(f"{folder}/all/part{i}/part-*.parquet")
-        shutil.copy(src, f"{folder}/landing/arrival{i}.parquet")
+        shutil.copy(src, target)
+        os.utime(target, (1_800_000_000 + 60 * i, 1_800_000_000 + 60 * i))
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, landing):
