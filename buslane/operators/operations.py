@@ -488,7 +488,7 @@ def dashboard_measures(p: dict[str, DataFrame], fare: int = 15) -> DataFrame:
         "passengers": F.sum("passenger_count"),
         "avg_passengers": F.avg("passenger_count"),
         "max_passengers": F.max("passenger_count"),
-        "stops_served": F.approx_count_distinct("stop_id"),
+        "stops_served": F.count_distinct("stop_id"),
     })
     money = sheet("financial_summary", fuel, {
         "fuel_bills": F.count(F.lit(1)),
