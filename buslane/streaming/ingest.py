@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,12 +108,13 @@ class IngestStream:
             for c in same:
                 cond = cond & c
             raw = raw.join(seen, cond, "left_anti")
-        new = raw.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _overwrite_partitions(new, self.path("ledger"), "batch_id", "log_date")
-
-        accepted = self.spark.read.schema(self.ledger_schema()).parquet(self.path("ledger")).where(
-            F.col("batch_id") == batch_id
+        # The batch's new rows feed three writes; keep them instead of recomputing the
+        # anti join. If an executor is lost they are recomputed from the batch's files.
+        accepted = raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist(
+            StorageLevel.MEMORY_AND_DISK
         )
+        # One file per logging day and batch, instead of one per day and task.
+        _overwrite_partitions(accepted.repartition("log_date"), self.path("ledger"), "batch_id", "log_date")
         text = [c for c in cols if c not in ("logged_at",) and c != SPECS[self.table].key]
         carried = [F.col(c).alias(f"raw_{c}") for c in text]
         verdicts = VERDICTS[self.table](
@@ -126,6 +128,7 @@ class IngestStream:
             "batch_id",
         )
         _overwrite_partitions(rejected, self.path("rejected"), "batch_id")
+        accepted.unpersist()
         batch_clean = self.spark.read.parquet(self.path("clean")).where(F.col("batch_id") == batch_id)
         for step in self.extra:
             step(batch_clean, batch_id)
