@@ -26,6 +26,37 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return with_null_tokens(df.select(*SPECS[table].columns))
 
 
+def read_delivered_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table delivered as CSV with a header: columns picked by name, all read as text.
+
+    Ids are cast to bigint (null when not a whole number) and `logged_at`
+    to timestamp_ntz, as in the Parquet deliveries; checked numbers and
+    times stay text for the cleaning jobs. Quoted fields may hold commas,
+    doubled quotes and line breaks; a line with more fields than the
+    header fails the read instead of being cut silently.
+    """
+    df = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    spec = SPECS[table]
+    text = with_null_tokens(df.select(*spec.columns))
+    cols = []
+    for c in spec.columns:
+        if c == "logged_at":
+            cols.append(F.col(c).try_cast("timestamp_ntz").alias(c))
+        elif spec.published_types[c] == "bigint":
+            cols.append(F.col(c).try_cast("bigint").alias(c))
+        else:
+            cols.append(F.col(c))
+    return text.select(*cols)
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All seven delivered tables, lazily."""
     return {t: read_raw(spark, data_dir, t) for t in TABLES}
