@@ -1,4 +1,4 @@
-"""Reference SQL: what each query returns, stated in DuckDB SQL over the delivered tables.
+"""SQL statements: what each query returns, stated in DuckDB SQL over the delivered tables.
 
 These statements are independent restatements used to test the Spark jobs;
 the jobs never run them. `operators/clean_and_publish.sql` restates cleaning and publishing as
@@ -36,5 +36,5 @@ def statement_from_file(path: str) -> str:
     return f"WITH {stages}\n{body}"
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     return {name: statement(name) for name in _query_files()}

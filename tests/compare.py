@@ -45,10 +45,10 @@ def duckdb_rows(data_dir: str, sql: str):
     return cols, res.fetchall()
 
 
-def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
-    a, b = normalize(spark_rows), normalize(oracle_rows)
+def diff(spark_rows, sql_rows, limit: int = 5) -> str:
+    a, b = normalize(spark_rows), normalize(sql_rows)
     if a == b:
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark-only {only_a}\noracle-only {only_b}\nsizes {sum(a.values())} vs {sum(b.values())}"
+    return f"spark-only {only_a}\nsql-only {only_b}\nsizes {sum(a.values())} vs {sum(b.values())}"

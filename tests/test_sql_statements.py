@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from buslane.plans import queries
-from buslane.sql import oracle_statements
+from buslane.sql import sql_statements
 from tests.compare import diff, duckdb_rows
 
-STATEMENTS = oracle_statements()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
