@@ -119,6 +119,28 @@ def delay_outlier_trips(trips: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> Dat
     )
 
 
+def fuel_bill_outliers(fuel: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """Fuel bills more than three population standard deviations above their route's mean cost.
+
+    Bills several times the usual cost are typing or billing errors as
+    often as real spend; this lists them for review. Per-route statistics
+    are one row per route, joined back by broadcast.
+    """
+    stats = fuel.groupBy("route_id").agg(
+        F.avg(F.col("fuel_cost").cast("double")).alias("route_mean"),
+        F.stddev_pop(F.col("fuel_cost").cast("double")).alias("_sd"),
+    )
+    cost = F.col("fuel_cost").cast("double")
+    joined = fuel.select("expense_id", "route_id", "fuel_cost").join(stats, "route_id")
+    return joined.where((F.col("_sd") > 0) & (cost > F.col("route_mean") + sigmas * F.col("_sd"))).select(
+        "expense_id",
+        "route_id",
+        "fuel_cost",
+        "route_mean",
+        ((cost - F.col("route_mean")) / F.col("_sd")).alias("z"),
+    )
+
+
 def delay_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per route: exact trip count and approximate 50th, 90th and 99th percentile delays.
 

@@ -235,6 +235,10 @@ def delay_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.delay_outlier_trips(published_tables(spark, data_dir)["trips"])
 
 
+def fuel_bill_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.fuel_bill_outliers(published_tables(spark, data_dir)["fuel_expenses"])
+
+
 def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.delay_quantiles(published_tables(spark, data_dir)["trips"])
 

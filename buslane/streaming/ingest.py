@@ -154,8 +154,13 @@ class IngestStream:
         query.awaitTermination()
 
     def clean_rows(self) -> DataFrame:
-        """Every clean row the stream has appended so far."""
-        return self.spark.read.parquet(self.path("clean")).select(*self.columns)
+        """Every clean row the stream has appended so far (empty before the first batch)."""
+        types = {**SPECS[self.table].published_types, "passenger_count": "double"}
+        schema = ", ".join(f"{c} {types[c]}" for c in self.columns) + ", batch_id bigint"
+        df = _read(self.spark, self.path("clean"), schema)
+        if df is None:
+            return self.spark.createDataFrame([], schema).select(*self.columns)
+        return df.select(*self.columns)
 
     def rejected_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.path("rejected"))
