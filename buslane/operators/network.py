@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buslane.functions.geo import EARTH_RADIUS_KM, haversine_km
+from buslane.session import ensure_checkpoint_dir
 
 NEARBY_KM = 0.2
 CENTRAL_TERMINUS = 1
@@ -164,6 +165,7 @@ def stop_edges(route_stops: DataFrame) -> DataFrame:
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise an iteration's result in the checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -52,3 +52,18 @@ def state_root(spark: SparkSession, name: str) -> str:
         "spark.sql.warehouse.dir"
     )
     return f"{base.rstrip('/')}/buslane/{name}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set from the session's settings if it has none.
+
+    Uses `spark.checkpoint.dir` when configured, else a folder under the
+    warehouse; an existing checkpoint folder is never replaced.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or state_root(spark, "checkpoints")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
