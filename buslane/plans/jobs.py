@@ -30,6 +30,8 @@ from buslane.tables import SPECS, TABLES
 # Publish versions committed in this session, per data folder: reports in
 # one session publish once and then read the written tables.
 _SNAPSHOTS: dict[tuple[str, str], tuple[TableSet, dict]] = {}
+# Clean versions committed in this session, per data folder (paths per table).
+_CLEAN_SNAPSHOTS: dict[tuple[str, str], dict[str, str]] = {}
 
 REPORTS = (
     "delayed_routes",
@@ -109,6 +111,7 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
     profile_df = spark.createDataFrame(profile, "table_name string, row_count bigint, duplicate_rows bigint")
     profile_path = ts.write(run, "_profile", profile_df)
     ts.commit(run, paths, {"profile": profile_path})
+    _CLEAN_SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = dict(paths)
     written = _union(
         [
             spark.read.parquet(paths[t]).agg(
@@ -226,12 +229,20 @@ def published_snapshot(spark: SparkSession, data_dir: str, refresh: bool = False
     """(set, manifest) of the data folder's published tables, built once per session."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if refresh or key not in _SNAPSHOTS:
-        clean_ts, _, _ = run_clean(spark, data_dir)
-        clean = {t: spark.read.parquet(clean_ts.current()[t]) for t in TABLES}
-        run_publish(spark, data_dir, clean)
+        if refresh:
+            run_clean(spark, data_dir)
+        run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
     return _SNAPSHOTS[key]
 
 
+def clean_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The data folder's clean tables as the clean job wrote them, cleaning once per session."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _CLEAN_SNAPSHOTS:
+        run_clean(spark, data_dir)
+    return {t: spark.read.parquet(p) for t, p in _CLEAN_SNAPSHOTS[key].items()}
+
+
 def published_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     ts, manifest = published_snapshot(spark, data_dir)
     return {t: read_published(ts, t, manifest) for t in TABLES}

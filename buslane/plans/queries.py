@@ -24,7 +24,7 @@ from buslane.operators import (
     reports,
 )
 from buslane.plans import jobs
-from buslane.plans.inputs import clean_tables, flagged_tables, published_tables, raw_tables
+from buslane.plans.inputs import clean_tables, published_tables, raw_tables
 from buslane.session import state_root
 from buslane.sources.versioned import new_run_id
 from buslane.streaming.ingest import HourlyDelay, IngestStream, RouteDayLoad
@@ -203,12 +203,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = flagged_tables(spark, data_dir)
-    quarantine = reduce(
-        DataFrame.unionByName,
-        [publish.quarantined_rows(df, t) for t, df in flagged.items()],
-    )
-    return publish.quarantine_summary(quarantine)
+    """Held-back rows of the publish job per table and reason, from its quarantine table."""
+    ts, manifest = jobs.published_snapshot(spark, data_dir)
+    return publish.quarantine_summary(jobs.read_quarantine(ts, manifest))
 
 
 # ---- operations ------------------------------------------------------------
@@ -220,11 +217,11 @@ def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operations.late_reports(clean_trips(spark, data_dir))
+    return operations.late_reports(clean_tables(spark, data_dir)["trips"])
 
 
 def trip_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operations.trip_resend_audit(clean_trips(spark, data_dir))
+    return operations.trip_resend_audit(clean_tables(spark, data_dir)["trips"])
 
 
 def service_headways(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,14 +417,16 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trips: clean reports merged month by month, the latest report of a trip wins."""
     root = state_root(spark, f"trip_upsert/{new_run_id()}")
-    return jobs.upsert_in_batches(spark, root, clean_trips(spark, data_dir), "trip_id", jobs.trip_winner)
+    return jobs.upsert_in_batches(
+        spark, root, clean_tables(spark, data_dir)["trips"], "trip_id", jobs.trip_winner
+    )
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current head counts: clean counts merged month by month, the latest recount wins."""
     root = state_root(spark, f"load_upsert/{new_run_id()}")
     return jobs.upsert_in_batches(
-        spark, root, clean_passenger_load(spark, data_dir), "load_id", jobs.load_winner
+        spark, root, clean_tables(spark, data_dir)["passenger_load"], "load_id", jobs.load_winner
     )
 
 

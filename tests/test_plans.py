@@ -6,7 +6,7 @@ import pytest
 
 from buslane.operators import reports
 from buslane.plans import queries
-from buslane.plans.inputs import published_tables_lazy
+from buslane.plans.inputs import clean_tables, clean_tables_lazy, published_tables_lazy
 
 PLANNED = [
     "delayed_routes", "underutilized_routes", "peak_hours", "route_profit", "route_profit_corrected",
@@ -55,3 +55,10 @@ def test_published_snapshot_equals_lazy_plan(spark, sf0001):
     snap = queries.published_tables(spark, sf0001)
     for t in lazy:
         assert sorted(map(tuple, lazy[t].collect())) == sorted(map(tuple, snap[t].collect())), t
+
+
+def test_clean_snapshot_equals_lazy_plan(spark, sf0001):
+    lazy = clean_tables_lazy(spark, sf0001)
+    snap = clean_tables(spark, sf0001)
+    for t in lazy:
+        assert sorted(map(tuple, lazy[t].collect()), key=str) == sorted(map(tuple, snap[t].collect()), key=str), t
