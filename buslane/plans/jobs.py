@@ -89,29 +89,37 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
     run = new_run_id()
     raw = read_raw_tables(spark, data_dir)
 
-    def clean_one(t: str) -> tuple[str, str, int, int]:
+    def clean_one(t: str) -> tuple:
         cols = raw[t].columns
         # One shuffle per table: group on every column (nulls equal), keeping how many
         # copies each distinct row had; the cleaner then skips its own copy removal.
+        nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in cols])
         distinct = raw[t].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         seen = Observation(f"profile_{t}_{run}")
         observed = distinct.observe(
             seen,
             F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
+            F.coalesce(F.sum(F.col("_copies") * nulls), F.lit(0)).alias("null_cells"),
         )
         path = ts.write(run, t, CLEANERS[t](observed.select(*cols), deduplicated=True))
         m = seen.get
-        return t, path, int(m["raw_rows"]), int(m["raw_rows"]) - int(m["distinct_rows"])
+        rows = int(m["raw_rows"])
+        return t, path, rows, len(cols), int(m["null_cells"]), rows - int(m["distinct_rows"])
 
     # The seven tables are independent: their jobs run side by side.
     done = _in_parallel(clean_one, TABLES)
-    paths = {t: path for t, path, _, _ in done}
-    profile = [(t, rows, dups) for t, _, rows, dups in done]
-    profile_df = spark.createDataFrame(profile, "table_name string, row_count bigint, duplicate_rows bigint")
+    paths = {d[0]: d[1] for d in done}
+    profile = [(t, rows, ncols, null_cells, dups) for t, _, rows, ncols, null_cells, dups in done]
+    profile_df = spark.createDataFrame(
+        profile,
+        "table_name string, row_count bigint, column_count int, null_cells bigint, duplicate_rows bigint",
+    )
     profile_path = ts.write(run, "_profile", profile_df)
     ts.commit(run, paths, {"profile": profile_path})
-    _CLEAN_SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = dict(paths)
+    _CLEAN_SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = {
+        **paths, "_profile": profile_path
+    }
     written = _union(
         [
             spark.read.parquet(paths[t]).agg(
@@ -240,7 +248,15 @@ def clean_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFra
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _CLEAN_SNAPSHOTS:
         run_clean(spark, data_dir)
-    return {t: spark.read.parquet(p) for t, p in _CLEAN_SNAPSHOTS[key].items()}
+    return {t: spark.read.parquet(p) for t, p in _CLEAN_SNAPSHOTS[key].items() if t in TABLES}
+
+
+def raw_profile_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, null cells and surplus copies per raw table, as the clean job measured them."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _CLEAN_SNAPSHOTS:
+        run_clean(spark, data_dir)
+    return spark.read.parquet(_CLEAN_SNAPSHOTS[key]["_profile"])
 
 
 def published_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -179,7 +179,8 @@ def delay_recheck_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.profile_tables(raw_tables(spark, data_dir))
+    """Rows, columns, null cells and surplus copies per raw table, measured by the clean job."""
+    return jobs.raw_profile_from_snapshot(spark, data_dir)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

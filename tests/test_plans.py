@@ -62,3 +62,13 @@ def test_clean_snapshot_equals_lazy_plan(spark, sf0001):
     snap = clean_tables(spark, sf0001)
     for t in lazy:
         assert sorted(map(tuple, lazy[t].collect()), key=str) == sorted(map(tuple, snap[t].collect()), key=str), t
+
+
+def test_profile_measured_by_clean_job_equals_profile_pass(spark, sf0001):
+    from buslane.operators import quality
+    from buslane.plans import jobs
+    from buslane.plans.inputs import raw_tables
+
+    direct = sorted(map(tuple, quality.profile_tables(raw_tables(spark, sf0001)).collect()))
+    measured = sorted(map(tuple, jobs.raw_profile_from_snapshot(spark, sf0001).collect()))
+    assert direct == measured
