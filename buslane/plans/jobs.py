@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.operators import operations, publish, reports
-from buslane.operators.cleaning import CLEANERS, clean_all
+from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
 from buslane.sources.raw import read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
