@@ -142,16 +142,24 @@ class IngestStream:
         return reader.parquet(landing_dir)
 
     def run(self, landing_dir: str, file_glob: str | None = None, files_per_batch: int = 1,
-            checkpoint: str | None = None) -> None:
-        """Process every file available now, then stop (resumes from the checkpoint)."""
-        query = (
+            checkpoint: str | None = None, every: str | None = None):
+        """Start the stream; resumes from the checkpoint after a stop.
+
+        Without `every`, processes every file available now and returns when
+        done (a catch-up or scheduled run). With `every` (e.g. "1 minute"),
+        keeps polling the landing folder at that interval and returns the
+        running StreamingQuery.
+        """
+        writer = (
             self.source(landing_dir, file_glob, files_per_batch)
             .writeStream.foreachBatch(self.handle_batch)
             .option("checkpointLocation", checkpoint or self.path("_checkpoint"))
-            .trigger(availableNow=True)
-            .start()
         )
+        if every:
+            return writer.trigger(processingTime=every).start()
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        return query
 
     def clean_rows(self) -> DataFrame:
         """Every clean row the stream has appended so far (empty before the first batch)."""
