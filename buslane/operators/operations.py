@@ -413,16 +413,18 @@ def route_name_conflicts(routes: DataFrame) -> DataFrame:
     return grouped.where(F.size("route_ids") >= 2)
 
 
-def trip_upsert_winner(trips: DataFrame) -> DataFrame:
+def trip_upsert_winner(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per trip_id: the latest report (ties: later actual, scheduled, delay, route).
 
     max over a struct compares field by field with null lowest; being an
     aggregate, it is combined map-side, so a trip re-sent many times costs
-    one row per partition before the shuffle.
+    one row per partition before the shuffle. `by` adds grouping columns
+    that are functions of the key (such as its storage bucket).
     """
     order = F.struct("logged_at", "actual_time", "scheduled_time", "delay_minutes", "route_id")
-    best = trips.groupBy("trip_id").agg(F.max(order).alias("_w"))
+    best = trips.groupBy(*by, "trip_id").agg(F.max(order).alias("_w"))
     return best.select(
+        *by,
         "trip_id",
         F.col("_w.route_id").alias("route_id"),
         F.col("_w.scheduled_time").alias("scheduled_time"),
@@ -432,11 +434,12 @@ def trip_upsert_winner(trips: DataFrame) -> DataFrame:
     )
 
 
-def load_upsert_winner(loads: DataFrame) -> DataFrame:
+def load_upsert_winner(loads: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per load_id: the latest recount (ties: greater count, trip_id, stop_id)."""
     order = F.struct("logged_at", "passenger_count", "trip_id", "stop_id")
-    best = loads.groupBy("load_id").agg(F.max(order).alias("_w"))
+    best = loads.groupBy(*by, "load_id").agg(F.max(order).alias("_w"))
     return best.select(
+        *by,
         "load_id",
         F.col("_w.trip_id").alias("trip_id"),
         F.col("_w.stop_id").alias("stop_id"),

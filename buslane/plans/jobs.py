@@ -373,7 +373,7 @@ def run_csv_typed_load(spark: SparkSession, data_dir: str, csv_paths: dict[str,
 
 
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str,
-                 winner, buckets: int = 16) -> None:
+                 winner, buckets: int = 64) -> None:
     """Merge a batch into a keyed table in place: per key, the winning row stays.
 
     The table lives under `root`, partitioned by a hash bucket of the key.
@@ -390,14 +390,17 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str,
     table_path = f"{root.rstrip('/')}/table"
     try:
         current = spark.read.parquet(table_path)
-        touched = incoming.select("bucket").distinct()
-        existing = current.join(touched, "bucket", "left_semi").select(*cols, "bucket")
+        # At most `buckets` ids: filtering on them prunes the table's partitions.
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        existing = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         combined = existing.unionByName(incoming)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         combined = incoming
-    merged = winner(combined.drop("bucket")).select(*cols, bucket)
+    # Clustered by bucket, the per-key aggregate needs no further shuffle and
+    # each bucket is written as one file.
+    merged = winner(combined.repartition("bucket"), by=("bucket",)).select(*cols, "bucket")
     stage = f"{root.rstrip('/')}/staging/{new_run_id()}"
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -415,17 +418,22 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_in_batches(spark: SparkSession, root: str, rows: DataFrame, key: str, winner,
                       batch_col: str = "logged_at") -> DataFrame:
-    """Merge rows into the keyed table one arrival month at a time, oldest first."""
-    month = F.date_format(F.col(batch_col), "yyyy-MM")
-    months = [r[0] for r in rows.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
-        merge_latest(spark, root, rows.where(month == m), key, winner)
+    """Merge rows into the keyed table one arrival quarter at a time, oldest first.
+
+    The result does not depend on how rows are split into batches; the
+    quarter is only the cadence at which reports are loaded here.
+    """
+    period = F.concat(F.year(batch_col).cast("string"), F.lit("-Q"), F.quarter(batch_col).cast("string"))
+    # One value per calendar quarter present: a handful of rows.
+    periods = [r[0] for r in rows.select(period.alias("p")).distinct().orderBy("p").collect()]
+    for p in periods:
+        merge_latest(spark, root, rows.where(period == p), key, winner)
     return read_merged(spark, root)
 
 
-def trip_winner(df: DataFrame) -> DataFrame:
-    return operations.trip_upsert_winner(df)
+def trip_winner(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return operations.trip_upsert_winner(df, by)
 
 
-def load_winner(df: DataFrame) -> DataFrame:
-    return operations.load_upsert_winner(df)
+def load_winner(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return operations.load_upsert_winner(df, by)

@@ -416,7 +416,7 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current trips: clean reports merged month by month, the latest report of a trip wins."""
+    """Current trips: clean reports merged quarter by quarter, the latest report of a trip wins."""
     root = state_root(spark, f"trip_upsert/{new_run_id()}")
     return jobs.upsert_in_batches(
         spark, root, clean_tables(spark, data_dir)["trips"], "trip_id", jobs.trip_winner
@@ -424,7 +424,7 @@ def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current head counts: clean counts merged month by month, the latest recount wins."""
+    """Current head counts: clean counts merged quarter by quarter, the latest recount wins."""
     root = state_root(spark, f"load_upsert/{new_run_id()}")
     return jobs.upsert_in_batches(
         spark, root, clean_tables(spark, data_dir)["passenger_load"], "load_id", jobs.load_winner
