@@ -10,6 +10,8 @@ recomputed from the start when an executor is lost.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,16 +98,17 @@ def _unit_cells(stops: DataFrame, cell_km: float) -> DataFrame:
 def nearby_stop_pairs(stops: DataFrame, within_km: float = NEARBY_KM) -> DataFrame:
     """Unordered pairs of different stops within 200 m (haversine, radius 6371.0 km).
 
-    Each stop is placed in a 3-D grid over its position on the sphere with
-    cells as wide as the search radius. A straight chord is never longer
-    than the arc, so two stops within the radius lie in the same or an
-    adjacent cell: each stop is matched only against the 27 cells around
-    it, an equi-join on the cell, and the exact distance decides.
+    Each stop is placed in a 3-D grid over its position on the sphere, with
+    cells of side radius / sqrt(3): any two stops in one cell are within
+    the radius (the cell's diagonal), so a crowded cell only produces
+    pairs that belong in the answer. A chord is never longer than its arc,
+    so two stops within the radius lie at most two cells apart on each
+    axis: each stop is matched against the 5 x 5 x 5 cells around it by an
+    equi-join on the cell, and the exact great-circle distance decides.
     """
-    # Slightly wider cells than the radius keep pairs on the bound safely inside.
-    cell_km = within_km * (1 + 1e-6)
+    cell_km = within_km / math.sqrt(3)
     cells = _unit_cells(stops, cell_km)
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    offsets = F.array(*[F.lit(d) for d in (-2, -1, 0, 1, 2)])
     probe = (
         cells.select(
             F.col("stop_id").alias("stop_id_a"),

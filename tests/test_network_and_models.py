@@ -204,3 +204,14 @@ def test_route_clusters_cover_every_route_with_trips(spark, sf0001):
     got = clusters.collect()
     assert {r["route_id"] for r in got} == with_trips
     assert all(0 <= r["cluster"] < 4 for r in got)
+
+
+def test_nearby_pairs_in_a_crowded_spot(spark):
+    # Made-up stops: forty within a few metres of each other, plus a ring 150-250 m away.
+    pts = [(i, f"S{i % 3}", 11.0 + (i % 7) * 1e-5, 78.0 + (i % 5) * 1e-5) for i in range(1, 41)]
+    pts += [(100 + k, "R", 11.0 + 0.0018 * math.cos(k), 78.0 + 0.0018 * math.sin(k)) for k in range(12)]
+    stops = spark.createDataFrame(pts, "stop_id bigint, stop_name string, latitude double, longitude double")
+    got = {(r[0], r[1]) for r in network.nearby_stop_pairs(stops).collect()}
+    want = {(a[0], b[0]) for i, a in enumerate(pts) for b in pts[i + 1:] if _haversine(a[2:], b[2:]) <= 0.2}
+    assert got == want
+    assert len(want) >= 40 * 39 // 2
