@@ -55,9 +55,8 @@ def _missing(err: Exception) -> bool:
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
+        # With a schema given, a missing folder fails here, at load time.
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if _missing(err):
             return None
