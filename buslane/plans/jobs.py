@@ -14,6 +14,7 @@ folder it was built from, so different data sets never mix.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -25,7 +26,7 @@ from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
 from buslane.sources.raw import read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
-from buslane.tables import SPECS, TABLES
+from buslane.tables import SPECS, TABLES, table_path
 
 # Publish versions committed in this session, per data folder: reports in
 # one session publish once and then read the written tables.
@@ -60,6 +61,26 @@ def _in_parallel(fn, items):
         return list(pool.map(fn, items))
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identity of a data folder's delivered files and of the code that cleans and publishes them.
+
+    A committed clean or publish version is reused only when both match, so
+    new delivery files or changed cleaning rules always lead to a rebuild.
+    Listing the files reads no data.
+    """
+    from buslane.functions import parse, rounding, text
+    from buslane.operators import cleaning
+    from buslane import tables as table_module
+
+    digest = hashlib.sha1()
+    for t in TABLES:
+        for f in sorted(spark.read.parquet(table_path(data_dir, t)).inputFiles()):
+            digest.update(f.encode())
+    for module in (cleaning, publish, parse, rounding, text, table_module):
+        digest.update(Path(module.__file__).read_bytes())
+    return digest.hexdigest()
+
+
 def _dataset_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
@@ -116,7 +137,7 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
         "table_name string, row_count bigint, column_count int, null_cells bigint, duplicate_rows bigint",
     )
     profile_path = ts.write(run, "_profile", profile_df)
-    ts.commit(run, paths, {"profile": profile_path})
+    ts.commit(run, {**paths, "_profile": profile_path}, {"fingerprint": input_fingerprint(spark, data_dir)})
     _CLEAN_SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = {
         **paths, "_profile": profile_path
     }
@@ -209,8 +230,9 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
         ]
     )
     paths["quarantine"] = ts.write(run, "quarantine", quarantine)
-    manifest = {"run_id": run, "tables": paths, "info": {}}
-    ts.commit(run, paths)
+    info = {"fingerprint": input_fingerprint(spark, data_dir)}
+    manifest = {"run_id": run, "tables": paths, "info": info}
+    ts.commit(run, paths, info)
     _SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = (ts, manifest)
     return ts, run, manifest
 
@@ -234,20 +256,47 @@ def publish_counts(ts: TableSet, manifest: dict) -> DataFrame:
 
 
 def published_snapshot(spark: SparkSession, data_dir: str, refresh: bool = False):
-    """(set, manifest) of the data folder's published tables, built once per session."""
+    """(set, manifest) of the data folder's published tables.
+
+    This session's version, else the newest committed version built from
+    the same delivered files by the same code, else a fresh clean and
+    publish run; refresh=True always rebuilds.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if refresh or key not in _SNAPSHOTS:
-        if refresh:
-            run_clean(spark, data_dir)
+    if refresh:
+        run_clean(spark, data_dir)
         run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
+    elif key not in _SNAPSHOTS:
+        ts = table_set(spark, data_dir, "published")
+        m = _committed(ts, spark, data_dir)
+        if m is not None:
+            _SNAPSHOTS[key] = (ts, m)
+        else:
+            run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
     return _SNAPSHOTS[key]
 
 
+def _committed(ts: TableSet, spark: SparkSession, data_dir: str) -> dict | None:
+    """The set's newest committed version if it was built from these inputs by this code."""
+    m = ts.manifest()
+    if m is not None and m.get("info", {}).get("fingerprint") == input_fingerprint(spark, data_dir):
+        return m
+    return None
+
+
 def clean_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The data folder's clean tables as the clean job wrote them, cleaning once per session."""
+    """The data folder's clean tables as the clean job wrote them.
+
+    Uses this session's clean version, else the newest committed version
+    built from the same files by the same code, else runs the clean job.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _CLEAN_SNAPSHOTS:
-        run_clean(spark, data_dir)
+        m = _committed(table_set(spark, data_dir, "clean"), spark, data_dir)
+        if m is not None and "_profile" in m["tables"]:
+            _CLEAN_SNAPSHOTS[key] = dict(m["tables"])
+        else:
+            run_clean(spark, data_dir)
     return {t: spark.read.parquet(p) for t, p in _CLEAN_SNAPSHOTS[key].items() if t in TABLES}
 
 

@@ -440,7 +440,7 @@ def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate and publish; published and quarantined rows per table."""
     clean_ts, _, _ = jobs.run_clean(spark, data_dir)
-    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items()}
+    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items() if not t.startswith("_")}
     ts, _, manifest = jobs.run_publish(spark, data_dir, clean)
     return jobs.publish_counts(ts, manifest)
 
@@ -453,9 +453,9 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to reports in one run: clean, validate, publish, rebuild the reports."""
     clean_ts, _, stats = jobs.run_clean(spark, data_dir)
-    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items()}
+    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items() if not t.startswith("_")}
     ts, _, manifest = jobs.run_publish(spark, data_dir, clean)
-    published = {t: jobs.read_published(ts, t, manifest) for t in clean}
+    published = {t: jobs.read_published(ts, t, manifest) for t in clean if not t.startswith("_")}
     jobs.run_reports(spark, data_dir, published).collect()
     counts = jobs.publish_counts(ts, manifest)
     return stats.join(counts, "table_name").select("table_name", "raw_rows", "clean_rows", "published_rows")

@@ -100,7 +100,7 @@ def test_merge_is_order_and_split_independent_and_idempotent(spark, sf0001):
 
 def test_publish_restart_equals_one_run(spark, sf0001):
     clean_ts, _, _ = jobs.run_clean(spark, sf0001)
-    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items()}
+    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items() if not t.startswith("_")}
     ts, _, full = jobs.run_publish(spark, sf0001, clean)
     want = _rows(jobs.publish_counts(ts, full))
     before = ts.manifest()["run_id"]
@@ -129,3 +129,16 @@ def test_csv_round_trip_and_malformed_lines(spark, sf0001):
     ).coalesce(1).write.text(bad)
     with pytest.raises(Exception):
         jobs.read_csv_typed(spark, bad, "routes").collect()
+
+
+def test_new_session_reuses_committed_version(spark, sf0001):
+    ts, manifest = jobs.published_snapshot(spark, sf0001)
+    runs_before = ts.manifest()["run_id"]
+    # Forget this session's versions, as a new session would start without them.
+    jobs._SNAPSHOTS.clear()
+    jobs._CLEAN_SNAPSHOTS.clear()
+    ts2, manifest2 = jobs.published_snapshot(spark, sf0001)
+    assert manifest2["run_id"] == manifest["run_id"] == runs_before
+    assert manifest2["info"]["fingerprint"] == jobs.input_fingerprint(spark, sf0001)
+    # A different data folder never picks up this version.
+    assert jobs.table_set(spark, sf0001.replace("sf0.001", "sf0.01"), "published").root != ts.root
