@@ -31,6 +31,8 @@ def statement_from_file(path: str) -> str:
     stages = "\n".join(
         line for line in _STAGES.read_text().splitlines() if not line.startswith("--")
     ).strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {stages},\n{body[len('WITH RECURSIVE '):]}"
     if body.upper().startswith("WITH "):
         return f"WITH {stages},\n{body[5:]}"
     return f"WITH {stages}\n{body}"
