@@ -60,40 +60,55 @@ def late_reports(clean_trips: DataFrame, hours: int = LATE_REPORT_HOURS) -> Data
     )
 
 
+def _since_midnight(date_col: str, time_col: str) -> F.Column:
+    """Microseconds from the start of the day to a timestamp_ntz."""
+    return F.timestamp_diff("MICROSECOND", F.col(date_col).cast("timestamp_ntz"), F.col(time_col))
+
+
 def service_headways(trips: DataFrame) -> DataFrame:
     """Per route and service day with two or more departures: gaps between neighbours, minutes.
 
-    The mean gap telescopes to (last - first) / (departures - 1); the longest
-    gap needs the neighbour, found with a window over one route-day.
+    The mean gap telescopes to (last - first) / (departures - 1). For the
+    longest gap each route-day is split by minute of departure, so a very
+    busy route never lands in one task: gaps between neighbours inside a
+    minute come from a window over that minute's departures, and gaps
+    across minutes from each minute's first and last departure, ordered
+    over at most 1,440 minute rows per day. Neighbours in departure order
+    are either in the same minute or in adjacent non-empty minutes, so
+    both kinds together are exactly the gaps of the day.
     """
     day = trips.select(
         "route_id",
         F.col("scheduled_time").cast("date").alias("service_date"),
         "scheduled_time",
         "trip_id",
-    )
-    w = Window.partitionBy("route_id", "service_date").orderBy("scheduled_time", "trip_id")
-    gaps = day.withColumn(
-        "gap",
-        F.timestamp_diff("MICROSECOND", F.lag("scheduled_time").over(w), F.col("scheduled_time"))
-        / F.lit(60_000_000.0),
-    )
-    grouped = gaps.groupBy("route_id", "service_date").agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.min("scheduled_time").alias("_first"),
-        F.max("scheduled_time").alias("_last"),
-        F.max("gap").alias("max_headway"),
+    ).withColumn("_t", _since_midnight("service_date", "scheduled_time")).withColumn(
+        "_minute", F.floor(F.col("_t") / 60_000_000)
+    )
+    inside = Window.partitionBy("route_id", "service_date", "_minute").orderBy("scheduled_time", "trip_id")
+    within = day.withColumn("_gap", F.col("_t") - F.lag("_t").over(inside))
+    minutes = within.groupBy("route_id", "service_date", "_minute").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.max("_gap").alias("_inner"),
+    )
+    across = Window.partitionBy("route_id", "service_date").orderBy("_minute")
+    linked = minutes.withColumn("_cross", F.col("_first") - F.lag("_last").over(across))
+    grouped = linked.groupBy("route_id", "service_date").agg(
+        F.sum("_n").alias("departures"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.greatest(F.max("_inner"), F.max("_cross")).alias("_max_gap"),
     )
     return grouped.where(F.col("departures") >= 2).select(
         "route_id",
         "service_date",
         "departures",
-        (
-            F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last"))
-            / F.lit(60_000_000.0)
-            / (F.col("departures") - 1)
-        ).alias("avg_headway"),
-        "max_headway",
+        ((F.col("_last") - F.col("_first")) / F.lit(60_000_000.0) / (F.col("departures") - 1)).alias(
+            "avg_headway"
+        ),
+        (F.col("_max_gap") / F.lit(60_000_000.0)).alias("max_headway"),
     )
 
 
