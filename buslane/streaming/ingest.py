@@ -170,7 +170,10 @@ class IngestStream:
         return df.select(*self.columns)
 
     def rejected_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("rejected"))
+        """Rows the cleaning rules held back, as delivered, with reject_reason and batch_id."""
+        schema = RAW_TYPES[self.table] + ", reject_reason string, batch_id bigint"
+        df = _read(self.spark, self.path("rejected"), schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
 
 # ---- hourly delay ------------------------------------------------------------

@@ -142,3 +142,13 @@ def test_new_session_reuses_committed_version(spark, sf0001):
     assert manifest2["info"]["fingerprint"] == jobs.input_fingerprint(spark, sf0001)
     # A different data folder never picks up this version.
     assert jobs.table_set(spark, sf0001.replace("sf0.001", "sf0.01"), "published").root != ts.root
+
+
+def test_stream_outputs_before_any_file(spark):
+    folder = _scratch()
+    os.makedirs(f"{folder}/landing")
+    stream = IngestStream(spark, "passenger_load", _scratch())
+    stream.run(f"{folder}/landing", file_glob="*.parquet")
+    assert stream.clean_rows().count() == 0
+    assert stream.rejected_rows().count() == 0
+    assert stream.clean_rows().columns == ["load_id", "trip_id", "stop_id", "passenger_count", "logged_at"]
