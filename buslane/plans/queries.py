@@ -438,10 +438,12 @@ def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, validate and publish; published and quarantined rows per table."""
-    clean_ts, _, _ = jobs.run_clean(spark, data_dir)
-    clean = {t: spark.read.parquet(p) for t, p in clean_ts.current().items() if not t.startswith("_")}
-    ts, _, manifest = jobs.run_publish(spark, data_dir, clean)
+    """Validate and publish the clean tables; published and quarantined rows per table.
+
+    The clean tables are the committed clean version for these files and
+    this code, made first when there is none.
+    """
+    ts, _, manifest = jobs.run_publish(spark, data_dir, jobs.clean_from_snapshot(spark, data_dir))
     return jobs.publish_counts(ts, manifest)
 
 
