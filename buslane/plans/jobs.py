@@ -25,7 +25,7 @@ from buslane.operators import operations, publish, reports
 from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
 from buslane.sources.raw import read_raw_tables
-from buslane.sources.versioned import TableSet, new_run_id
+from buslane.sources.versioned import TableSet, new_run_id, path_exists
 from buslane.tables import SPECS, TABLES, table_path
 
 # Publish versions committed in this session, per data folder: reports in
@@ -438,6 +438,8 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str,
     incoming = batch.select(*cols, bucket)
     table_path = f"{root.rstrip('/')}/table"
     try:
+        if path_exists(spark, table_path) is False:
+            raise FileNotFoundError(f"Path does not exist: {table_path}")
         current = spark.read.parquet(table_path)
         # At most `buckets` ids: filtering on them prunes the table's partitions.
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]

@@ -29,6 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether a file or folder exists, asked of the session's Hadoop file system.
+
+    None when the file system cannot be reached from Python (for example over
+    Spark Connect); callers then read and handle a missing path themselves.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(target))
+    except Exception:
+        return None
+
+
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
@@ -58,6 +73,8 @@ class TableSet:
     def manifest(self) -> dict | None:
         """The newest committed manifest, or None when the set was never committed."""
         pattern = f"{self.root.rstrip('/')}/_manifests/*/part-*"
+        if path_exists(self.spark, f"{self.root.rstrip('/')}/_manifests") is False:
+            return None
         try:
             rows = (
                 self.spark.read.schema("run_id string, manifest string")

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from buslane.functions.parse import hour_start
 from buslane.operators.cleaning import load_verdicts, trip_verdicts
 from buslane.sources.raw import with_null_tokens
+from buslane.sources.versioned import path_exists
 from buslane.tables import SPECS
 
 RAW_TYPES = {
@@ -54,6 +55,8 @@ def _missing(err: Exception) -> bool:
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    if path_exists(spark, path) is False:
+        return None
     try:
         # With a schema given, a missing folder fails here, at load time.
         return spark.read.schema(schema).parquet(path)
