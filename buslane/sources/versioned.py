@@ -13,7 +13,7 @@ manifest, so
 * an executor lost mid-write only retries tasks; uncommitted task output
   is discarded by the commit protocol.
 
-Runs are named by UTC time plus a random suffix, so newer runs sort later.
+Runs are named by UTC time to the microsecond, so newer runs sort later.
 The store never deletes anything: superseded versions stay where they are
 for audit or roll-back and are removed by the data platform's retention.
 """
@@ -21,6 +21,7 @@ for audit or roll-back and are removed by the data platform's retention.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -44,8 +45,22 @@ def path_exists(spark: SparkSession, path: str) -> bool | None:
         return None
 
 
+_LAST_RUN_MICROS = [0]
+_RUN_ID_LOCK = threading.Lock()
+
+
 def new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """A run name that sorts after every earlier one: UTC time to the microsecond.
+
+    Within one process the time is forced to increase, so two runs started
+    in the same microsecond still sort in start order; a random suffix keeps
+    names from different processes apart.
+    """
+    with _RUN_ID_LOCK:
+        now = max(time.time_ns() // 1000, _LAST_RUN_MICROS[0] + 1)
+        _LAST_RUN_MICROS[0] = now
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000))
+    return f"{stamp}.{now % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass

@@ -29,3 +29,8 @@ def test_commit_makes_a_run_current_and_later_runs_win(spark):
     assert ts.manifest()["run_id"] == second and ts.manifest()["info"] == {"note": "rerun"}
     assert ts.read("a").count() == 5
     assert path_exists(spark, ts.table_path(stopped, "a")) is True
+
+
+def test_run_ids_sort_in_start_order():
+    ids = [new_run_id() for _ in range(1000)]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
