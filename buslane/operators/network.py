@@ -198,7 +198,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _edge_signature(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal edge sets."""
+    mixed = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).collect()[0])
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, component (smallest node id connected to it) by alternating large and small stars.
 
     The large-star / small-star alternation (Kiveris et al., 2014) turns
@@ -206,15 +212,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     number of rounds; each round is a few shuffles over the edge list and
     ends with a checkpoint. It stops when a round changes no edge.
     """
-    current = _checkpointed(edges.select("a", "b"))
-    for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    current = _checkpointed(
+        edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+    )
+    before, now = None, _edge_signature(current)
+    while now != before and now[0]:
+        current = _checkpointed(_small_star(_large_star(current)))
+        before, now = now, _edge_signature(current)
     # In a star every leaf b points at its component's smallest node a.
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.select("node").distinct().join(leaves, "node", "left").select(
@@ -232,8 +236,7 @@ def network_components(route_stops: DataFrame) -> DataFrame:
     )
 
 
-def transfer_hops(route_stops: DataFrame, origin: int = CENTRAL_TERMINUS,
-                  max_hops: int = 10_000) -> DataFrame:
+def transfer_hops(route_stops: DataFrame, origin: int = CENTRAL_TERMINUS) -> DataFrame:
     """Fewest routes ridden from the central terminus to each reachable stop (the origin has 0).
 
     Breadth-first over the stop-route graph: at hop h every route serving
@@ -251,7 +254,7 @@ def transfer_hops(route_stops: DataFrame, origin: int = CENTRAL_TERMINUS,
     frontier = reached.select("stop_id")
     boarded = spark.createDataFrame([], "route_id bigint")
     hop = 0
-    while frontier.limit(1).count() > 0 and hop < max_hops:
+    while frontier.limit(1).count() > 0:
         hop += 1
         routes_now = frontier.join(served, "stop_id").select("route_id").distinct().join(
             boarded, "route_id", "left_anti"
