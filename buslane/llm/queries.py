@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.llm import fingerprints, mixing, packing, sharding, url_rules
+from buslane.llm import fingerprints, line_templates, mixing, packing, perplexity, secrets, sharding, url_rules, vector_join
 from buslane.tables import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -75,3 +75,31 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how close it stays to an edited text's and to the next document's."""
     return fingerprints.edit_response(read_table(spark, data_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: those that patterns name, and live ones found by who holds them."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+    named = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select(
+        "doc_id", "n_assign", "n_access", "n_hex",
+        F.sha2(secrets.spans_text(named), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("secrets")).alias("spans"),
+        "n_random", "n_live", "n_copied",
+    )
+
+
+def drop_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that recur in other documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is kept."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return perplexity.score_quality(docs, labels, carry=["doc_id", "lang"])
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal embeddings of the same label: links, group and whether the vector is kept."""
+    return vector_join.link_vectors(read_table(spark, data_dir, "embeddings"))
