@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.llm import fingerprints, line_templates, mixing, packing, perplexity, secrets, sharding, url_rules, vector_join
+from buslane.llm import fingerprints, line_templates, mixing, packing, perplexity, secrets, set_join, sharding, url_rules, vector_join
 from buslane.tables import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -103,3 +103,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-equal embeddings of the same label: links, group and whether the vector is kept."""
     return vector_join.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to three quarters or more."""
+    return set_join.link_texts(read_table(spark, data_dir, "documents"))
