@@ -25,11 +25,18 @@ from buslane.plans.staging import staged
 SAMPLES = 64
 
 
-def _uniforms(terms: np.ndarray, samples: int, draw: int) -> np.ndarray:
-    """A (term, sample) matrix of numbers in (0, 1) that depend on term, sample and draw only."""
+def _uniforms(terms: np.ndarray, samples: int, draw: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two (term, sample) matrices of numbers in (0, 1) that depend on term, sample and draw only."""
     steps = (np.arange(samples, dtype=np.uint64) * np.uint64(8) + np.uint64(draw)) * np.uint64(0x9E3779B97F4A7C15)
     bits = mix(terms[:, None] + steps[None, :])
-    return ((bits >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24)
+    halves = bits >> np.uint64(40), bits & np.uint64(2**24 - 1)
+    return tuple((h.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-24) for h in halves)
+
+
+def _gammas(terms: np.ndarray, samples: int, draw: int) -> np.ndarray:
+    """A (term, sample) matrix of Gamma(2, 1) draws: -ln of a product of two uniform numbers."""
+    a, b = _uniforms(terms, samples, draw)
+    return -np.log(a * b)
 
 
 def fingerprints(texts: pa.Array, samples: int = SAMPLES) -> Iterator[np.ndarray]:
@@ -37,9 +44,9 @@ def fingerprints(texts: pa.Array, samples: int = SAMPLES) -> Iterator[np.ndarray
     for _, data, offsets in text_slices(texts):
         words, _, first = word_hashes(data, offsets)
         terms, ids = np.unique(words, return_inverse=True)
-        rate = -np.log(_uniforms(terms, samples, 0) * _uniforms(terms, samples, 1))
-        shift = _uniforms(terms, samples, 2)
-        level = np.log(-np.log(_uniforms(terms, samples, 3) * _uniforms(terms, samples, 4)))
+        rate = _gammas(terms, samples, 0)
+        shift, _ = _uniforms(terms, samples, 1)
+        level = np.log(_gammas(terms, samples, 2))
         # The score of a term that occurs once: its log weight is 0, its quantum 0.
         single = level + rate * (shift - 1)
         columns = np.arange(samples)
@@ -102,13 +109,17 @@ def _edited(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-def _compare(ids: list, texts: list[str], prints: list[np.ndarray]) -> list[tuple]:
+def _compare(ids: list, texts: list[str]) -> list[tuple]:
     """One result per text but the last, which only follows its predecessor."""
     edits = [_edited(a, b) for a, b in zip(texts, texts[1:])]
+    # A text and its edited form side by side share most words, and so the draws for them.
+    both = [t for pair in zip(texts, [*edits, ""]) for t in pair]
+    prints = list(fingerprints(pa.array(both, pa.large_string())))
     rows = []
-    for i, (edit, changed) in enumerate(zip(edits, fingerprints(pa.array(edits, pa.large_string())))):
-        rows.append((ids[i], len(texts[i]), hashlib.sha256(edit.encode()).hexdigest(), as_text(prints[i]),
-                     as_text(changed), likeness(prints[i], changed), likeness(prints[i], prints[i + 1])))
+    for i, edit in enumerate(edits):
+        own, changed, following = prints[2 * i], prints[2 * i + 1], prints[2 * i + 2]
+        rows.append((ids[i], len(texts[i]), hashlib.sha256(edit.encode()).hexdigest(), as_text(own),
+                     as_text(changed), likeness(own, changed), likeness(own, following)))
     return rows
 
 
@@ -150,13 +161,12 @@ def edit_response(docs: DataFrame) -> DataFrame:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
                 ids, texts = part["doc_id"].to_pylist(), part["text"].to_pylist()
-                prints = list(fingerprints(part["text"]))
                 if held is None:
                     yield emit([(ids[0], *[None] * 6)], here, texts[:1])
                 else:
-                    ids, texts, prints = [held[0], *ids], [held[1], *texts], [held[2], *prints]
-                yield emit(_compare(ids, texts, prints))
-                held = ids[-1], texts[-1], prints[-1]
+                    ids, texts = [held[0], *ids], [held[1], *texts]
+                yield emit(_compare(ids, texts))
+                held = ids[-1], texts[-1]
         if held is not None:
             yield emit([(held[0], *[None] * 6)], here + 1, [held[1]])
 
@@ -167,9 +177,7 @@ def edit_response(docs: DataFrame) -> DataFrame:
         ends = [r for b in batches for r in zip(b["doc_id"].to_pylist(), b["open_text"].to_pylist())]
         for i in range(1, len(ends), 2):
             pair = [ends[i], ends[(i + 1) % len(ends)]]
-            texts = [t for _, t in pair]
-            prints = list(fingerprints(pa.array(texts, pa.large_string())))
-            yield emit(_compare([k for k, _ in pair], texts, prints))
+            yield emit(_compare([k for k, _ in pair], [t for _, t in pair]))
 
     border = (
         rows.where(F.col("place").isNotNull()).select("doc_id", "open_text", "place")
