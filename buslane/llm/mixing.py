@@ -15,6 +15,8 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buslane.plans.staging import staged
+
 # A pattern's documents are added up by hash range before one range is ordered.
 RANGES = 4096
 _EPSILON = 1e-6
@@ -125,8 +127,8 @@ def mix_sources(docs: DataFrame, sources: Column, weights, share: float = 1.5, m
         F.xxhash64(F.lit(seed), "doc_id").alias("_order"),
     ).withColumns({"_range": F.pmod("_order", F.lit(RANGES)).cast("int"),
                    "_pattern": F.to_json(F.struct("_sources")), "_stratum": F.floor(F.log2(F.col("size") + 1))})
-    small = sized.select("size", "_pattern", "_stratum", "_order", "_range")
-    per_pattern = sized.groupBy("_pattern").agg(F.first("_sources"), F.sum("size")).collect()
+    small = staged(sized.select("size", "_sources", "_pattern", "_stratum", "_order", "_range"), "mix_sizes")
+    per_pattern = small.groupBy("_pattern").agg(F.first("_sources"), F.sum("size")).collect()
     keys = {tuple(sources): key for key, sources, _ in per_pattern if sources}
     totals = {tuple(sources): words for _, sources, words in per_pattern if sources}
     source_sizes: dict = {}
