@@ -50,7 +50,8 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     lines = _lines(docs, text)
     several = F.min("text_hash") != F.max("text_hash")
-    shared = lines.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf")
+    # Written first: Spark then knows its size, and sends it to the lines if it is small.
+    shared = staged(lines.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf"), "shared_leaves")
     place = F.struct("doc_id", "text_hash")
     per_line = lines.join(shared, "leaf").groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("lo"), F.max("text_hash").alias("hi"),
@@ -79,11 +80,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
     found = staged(recurring_lines(docs, text), "recurring_lines")
-    dropped = (
+    dropped = staged(
         _lines(docs, text).select("text_hash", F.xxhash64("line").alias("line_hash")).distinct()
         .join(found, "line_hash").where("text_hash <> keeper")
-        .groupBy("text_hash").agg(F.collect_set("line_hash").alias("_dropped"))
-    )
+        .groupBy("text_hash").agg(F.collect_set("line_hash").alias("_dropped")), "dropped_lines")
     joined = docs.select(*kept, F.xxhash64(text).alias("text_hash")).join(dropped, "text_hash", "left")
     lines = F.split(text, "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("_dropped", F.xxhash64(line)))
