@@ -11,10 +11,10 @@ range of their sizes. Two trees, or a tree and itself, are descended
 together, and a pair of nodes is left as soon as its largest possible
 overlap is too small. What remains is compared exactly.
 
-The join runs twice. First every text goes to one key's cell, which joins
-most copies, in groups of any size, at the cost of one comparison each. Then
-only keys whose texts still lie in different groups are joined, once for
-each distinct set of texts.
+Texts with a common key form a cell. The join runs twice: first every text
+goes to its largest cell, which joins most copies, in groups of any size, at
+the cost of one comparison each. Then only cells whose texts still lie in
+different groups are joined.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ SHINGLE_WORDS = 5
 NUMERATOR, DENOMINATOR = 3, 4
 # Texts joined in one task; larger cells are joined part by part.
 TASK_TEXTS = 512
-# Keys with more than a 100,000th of all keys, so at most 100,000, come last in the order.
-COMMON_SHARE = 100_000
-LEAST_COMMON = 200
+# Keys with more than a millionth of all keys, so at most a million, come last in the order.
+COMMON_SHARE = 1_000_000
+LEAST_COMMON = 8
 _FANOUT = 8
 _MOST_BITS = 1 << 17
 
@@ -257,16 +257,17 @@ def link_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sets = staged(_document_sets(docs, _common_keys(docs)), "shingle_sets")
     named = sets.where(F.col("set_id").isNotNull() & F.col("doc_id").isNotNull())
-    reps = named.groupBy("set_id").agg(F.min("doc_id").alias("rep"))
-    keys = named.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "set_id")
-    over = Window.partitionBy("key")
-    shared = keys.select("key", "set_id", F.min("set_id").over(over).alias("lo"), F.max("set_id").over(over).alias("hi"))
-    shared = staged(shared.where("lo <> hi").select("key", "set_id").distinct().join(reps, "set_id"), "shared_keys")
-
-    # One cell per text; cells in parts meet again, one text per group, as long as that makes them smaller.
-    members = staged(shared.groupBy("rep", "set_id").agg(F.min("key").alias("cell")).withColumn("grp", F.col("rep")), "first_cells")
-    links, waiting = None, members.count()
-    groups = None
+    reps = named.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
+    shared = staged(_cells(named).join(reps, "set_id"), "shared_cells")
+
+    # One cell per text, the largest; cells in parts meet again, one text per group, as long as that makes them smaller.
+    first = shared.groupBy("rep", "set_id").agg(F.max(F.struct("n", "cell")).alias("most")).select(
+        "rep", "set_id", F.col("most.cell").alias("cell"), F.col("most.n").alias("n"), F.col("rep").alias("grp"))
+    members = staged(first, "first_cells")
+    done = members.groupBy("cell").agg((F.count(F.lit(1)) == F.max("n")).alias("whole"), F.max("n").alias("n")).where(
+        F.col("whole") & (F.col("n") <= TASK_TEXTS)).select("cell")
+    members, links, groups = members.drop("n"), None, None
+    waiting = members.count()
     while waiting:
         found = _links(docs, members, every_pair=False)
         links = found if links is None else links.unionByName(found)
@@ -278,14 +279,10 @@ def link_texts(docs: DataFrame) -> DataFrame:
         if waiting > before // 2:
             break
     if links is not None:
-        # Keys whose texts are not yet together; of those with the same texts, one.
-        open_keys = _grouped(shared, groups)
-        texts = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")))
-        chosen = (
-            open_keys.groupBy("key").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi"), texts.alias("texts"))
-            .where("lo <> hi").groupBy("texts").agg(F.min("key").alias("key")).select("key")
-        )
-        last = open_keys.join(chosen, "key").withColumnRenamed("key", "cell")
+        # Cells that did not come together as a whole and whose texts are still in different groups.
+        still = _grouped(shared.drop("n").join(done, "cell", "left_anti"), groups)
+        apart = still.groupBy("cell").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo <> hi").select("cell")
+        last = staged(_with_partners(still.join(apart, "cell")), "last_cells")
         groups = _groups(links.unionByName(_links(docs, last, every_pair=True)))
         reps = _grouped(reps, groups)
     else:
@@ -295,6 +292,40 @@ def link_texts(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", F.coalesce("grp", "doc_id").alias("component_id"))
 
 
+def _with_partners(members: DataFrame) -> DataFrame:
+    """The members without those whose size rules out every other text of their cell."""
+    by_size = Window.partitionBy("cell").orderBy("size", "set_id")
+    near = (F.lag("size").over(by_size) * DENOMINATOR >= F.col("size") * NUMERATOR) | (
+        F.col("size") * DENOMINATOR >= F.lead("size").over(by_size) * NUMERATOR)
+    return members.withColumn("near", F.coalesce(near, F.lit(False))).where("near").drop("near", "size")
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    """(cell, set_id, n): the groups of n > 1 different sets that share a prefix key.
+
+    Keys shared by the same sets make one cell, named by a hash of its
+    sets. Most cells that lie within another one are left out.
+    """
+    over = Window.partitionBy("key")
+    name = F.xxhash64("set_id")
+    keys = sets.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "set_id").select(
+        "set_id", F.min("set_id").over(over).alias("lo"), F.max("set_id").over(over).alias("hi"),
+        # Two sums of half a hash each: they cannot overflow, and do not depend on the order.
+        F.sum(F.shiftright(name, 32)).over(over).alias("upper"),
+        F.sum(name.bitwiseAND(F.lit(2**32 - 1))).over(over).alias("lower"))
+    cells = keys.where("lo <> hi").select(F.xxhash64("upper", "lower").alias("cell"), "set_id").distinct()
+    cells = staged(cells, "cells")
+    sizes = staged(cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")), "cell_sizes")
+    cells = cells.join(sizes, "cell")
+    # The likeliest cell around another one: the smallest of its sets' largest cells.
+    largest = cells.groupBy("set_id").agg(F.max(F.struct("n", "cell")).alias("most"))
+    around = cells.join(largest, "set_id").groupBy("cell", "n").agg(F.min("most")["cell"].alias("outer")).where("cell <> outer")
+    outer = cells.select(F.col("cell").alias("outer"), "set_id")
+    within = cells.drop("n").join(around, "cell").join(outer, ["outer", "set_id"]).groupBy("cell", "n").agg(
+        F.count(F.lit(1)).alias("common")).where("common = n").select("cell")
+    return cells.join(staged(within, "inner_cells"), "cell", "left_anti")
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """rep, name: the smallest document of its group, for every linked document."""
     nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
