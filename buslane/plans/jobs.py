@@ -14,7 +14,6 @@ folder it was built from, so different data sets never mix.
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -24,16 +23,10 @@ from pyspark.sql import functions as F
 from buslane.operators import operations, publish, reports
 from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
-from buslane.sources.raw import read_raw_tables
+from buslane.sources.raw import read_raw, read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id, path_exists
 from buslane.tables import SPECS, TABLES, table_path
 
-# Publish versions committed in this session, per data folder: reports in
-# one session publish once and then read the written tables.
-_SNAPSHOTS: dict[tuple[str, str], tuple[TableSet, dict]] = {}
-# Clean versions committed in this session, per data folder (paths per table).
-_CLEAN_SNAPSHOTS: dict[tuple[str, str], dict[str, str]] = {}
-
 REPORTS = (
     "delayed_routes",
     "underutilized_routes",
@@ -61,24 +54,22 @@ def _in_parallel(fn, items):
         return list(pool.map(fn, items))
 
 
+# Raise it with every change to what the clean or publish job writes, so that older versions are rebuilt.
+RULES_VERSION = 2
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of a data folder's delivered files and of the code that cleans and publishes them.
+    """Identity of a data folder's delivered files and of the rules that clean and publish them.
 
-    A committed clean or publish version is reused only when both match, so
-    new delivery files or changed cleaning rules always lead to a rebuild.
-    Listing the files reads no data.
+    A committed clean or publish version is reused only when it matches, so a
+    file added, removed or replaced under the same name leads to a
+    rebuild. It covers every file's path, length and modification time;
+    one row reaches the driver and no data is read.
     """
-    from buslane.functions import parse, rounding, text
-    from buslane.operators import cleaning
-    from buslane import tables as table_module
-
-    digest = hashlib.sha1()
-    for t in TABLES:
-        for f in sorted(spark.read.parquet(table_path(data_dir, t)).inputFiles()):
-            digest.update(f.encode())
-    for module in (cleaning, publish, parse, rounding, text, table_module):
-        digest.update(Path(module.__file__).read_bytes())
-    return digest.hexdigest()
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in TABLES])
+    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.bit_xor("h"), F.count(F.lit(1))).collect()[0]
+    return f"{RULES_VERSION}:{row[0]}:{row[1]}"
 
 
 def _dataset_key(data_dir: str) -> str:
@@ -108,6 +99,7 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
     """
     ts = table_set(spark, data_dir, "clean")
     run = new_run_id()
+    fingerprint = input_fingerprint(spark, data_dir)
     raw = read_raw_tables(spark, data_dir)
 
     def clean_one(t: str) -> tuple:
@@ -137,10 +129,7 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
         "table_name string, row_count bigint, column_count int, null_cells bigint, duplicate_rows bigint",
     )
     profile_path = ts.write(run, "_profile", profile_df)
-    ts.commit(run, {**paths, "_profile": profile_path}, {"fingerprint": input_fingerprint(spark, data_dir)})
-    _CLEAN_SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = {
-        **paths, "_profile": profile_path
-    }
+    ts.commit(run, {**paths, "_profile": profile_path}, {"fingerprint": fingerprint})
     written = _union(
         [
             spark.read.parquet(paths[t]).agg(
@@ -183,19 +172,18 @@ def read_quarantine(ts: TableSet, manifest: dict | None = None) -> DataFrame:
     ).parquet(m["tables"]["quarantine"])
 
 
-def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
-                stop_after: int | None = None) -> tuple[TableSet, str, dict | None]:
+def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame]) -> tuple[TableSet, str, dict]:
     """Validate all seven clean tables, then publish them and the quarantine as one version.
 
     Parents are validated first; each table's check result (row, reason,
     state) is written to the run's folder, and children are checked
     against the parent rows read back from there, so nothing is computed
     twice. Only when all seven are validated and the quarantine is written
-    does the manifest commit the version. stop_after=n ends the run after n
-    tables without committing (what an interrupted run leaves behind).
+    does the manifest commit the version.
     """
     ts = table_set(spark, data_dir, "published")
     run = new_run_id()
+    fingerprint = input_fingerprint(spark, data_dir)
     paths: dict[str, str] = {}
     staged: dict[str, DataFrame] = {}
 
@@ -212,17 +200,10 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
         return path
 
     # Tables whose parents are validated run side by side, parents first.
-    order = list(TABLES)
-    limit = len(order) if stop_after is None else stop_after
     for wave in PUBLISH_WAVES:
-        todo = [t for t in wave if order.index(t) < limit]
-        for t, path in zip(todo, _in_parallel(validate, todo)):
+        for t, path in zip(wave, _in_parallel(validate, wave)):
             paths[t] = path
             staged[t] = spark.read.schema(_flagged_schema(t)).parquet(path)
-        if len(todo) < len(wave):
-            return ts, run, None
-    if stop_after is not None and stop_after < len(order):
-        return ts, run, None
     quarantine = _union(
         [
             publish.quarantined_rows(staged[t].where(F.col("state") == "quarantined").drop("state"), t)
@@ -230,10 +211,9 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame],
         ]
     )
     paths["quarantine"] = ts.write(run, "quarantine", quarantine)
-    info = {"fingerprint": input_fingerprint(spark, data_dir)}
+    info = {"fingerprint": fingerprint}
     manifest = {"run_id": run, "tables": paths, "info": info}
     ts.commit(run, paths, info)
-    _SNAPSHOTS[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = (ts, manifest)
     return ts, run, manifest
 
 
@@ -252,32 +232,27 @@ def publish_counts(ts: TableSet, manifest: dict) -> DataFrame:
     return _union(parts)
 
 
-# ---- session snapshots -----------------------------------------------------
+# ---- current versions -------------------------------------------------------
 
 
 def published_snapshot(spark: SparkSession, data_dir: str, refresh: bool = False):
     """(set, manifest) of the data folder's published tables.
 
-    This session's version, else the newest committed version built from
-    the same delivered files by the same code, else a fresh clean and
-    publish run; refresh=True always rebuilds.
+    The newest committed version if it was built from the files as they are
+    now by the same rules, else a fresh clean and publish run;
+    refresh=True always rebuilds.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if refresh:
-        run_clean(spark, data_dir)
-        run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
-    elif key not in _SNAPSHOTS:
-        ts = table_set(spark, data_dir, "published")
-        m = _committed(ts, spark, data_dir)
-        if m is not None:
-            _SNAPSHOTS[key] = (ts, m)
-        else:
-            run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
-    return _SNAPSHOTS[key]
+    ts = table_set(spark, data_dir, "published")
+    found = None if refresh else _committed(ts, spark, data_dir)
+    if found is None:
+        if refresh:
+            run_clean(spark, data_dir)
+        _, _, found = run_publish(spark, data_dir, clean_from_snapshot(spark, data_dir))
+    return ts, found
 
 
 def _committed(ts: TableSet, spark: SparkSession, data_dir: str) -> dict | None:
-    """The set's newest committed version if it was built from these inputs by this code."""
+    """The set's newest committed version if it was built from these inputs by these rules."""
     m = ts.manifest()
     if m is not None and m.get("info", {}).get("fingerprint") == input_fingerprint(spark, data_dir):
         return m
@@ -285,27 +260,22 @@ def _committed(ts: TableSet, spark: SparkSession, data_dir: str) -> dict | None:
 
 
 def clean_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The data folder's clean tables as the clean job wrote them.
-
-    Uses this session's clean version, else the newest committed version
-    built from the same files by the same code, else runs the clean job.
-    """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _CLEAN_SNAPSHOTS:
-        m = _committed(table_set(spark, data_dir, "clean"), spark, data_dir)
-        if m is not None and "_profile" in m["tables"]:
-            _CLEAN_SNAPSHOTS[key] = dict(m["tables"])
-        else:
-            run_clean(spark, data_dir)
-    return {t: spark.read.parquet(p) for t, p in _CLEAN_SNAPSHOTS[key].items() if t in TABLES}
+    """The data folder's clean tables as the clean job wrote them, made first when they are not current."""
+    ts = table_set(spark, data_dir, "clean")
+    m = _committed(ts, spark, data_dir)
+    if m is None:
+        run_clean(spark, data_dir)
+        m = ts.manifest()
+    return {t: spark.read.parquet(m["tables"][t]) for t in TABLES}
 
 
-def raw_profile_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, null cells and surplus copies per raw table, as the clean job measured them."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _CLEAN_SNAPSHOTS:
-        run_clean(spark, data_dir)
-    return spark.read.parquet(_CLEAN_SNAPSHOTS[key]["_profile"])
+def write_clean_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Clean one delivered table, commit it as the current clean version of that table, and read it back."""
+    ts = table_set(spark, data_dir, f"clean_{table}")
+    run = new_run_id()
+    path = ts.write(run, table, CLEANERS[table](read_raw(spark, data_dir, table)))
+    ts.commit(run, {table: path})
+    return spark.read.parquet(path)
 
 
 def published_from_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -400,6 +370,7 @@ def read_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
         .options(**CSV_OPTIONS)
         .option("enforceSchema", "true")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .csv(path)
     )
 
@@ -455,12 +426,7 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str,
     stage = f"{root.rstrip('/')}/staging/{new_run_id()}"
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(stage)
     staged = spark.read.parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
@@ -478,7 +444,7 @@ def upsert_in_batches(spark: SparkSession, root: str, rows: DataFrame, key: str,
     # One value per calendar quarter present: a handful of rows.
     periods = [r[0] for r in rows.select(period.alias("p")).distinct().orderBy("p").collect()]
     for p in periods:
-        merge_latest(spark, root, rows.where(period == p), key, winner)
+        merge_latest(spark, root, rows.where(period.eqNullSafe(F.lit(p))), key, winner)
     return read_merged(spark, root)
 
 

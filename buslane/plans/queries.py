@@ -160,38 +160,38 @@ def fuel_rate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered routes through the route cleaning rules."""
-    return cleaning.clean_routes(read_raw(spark, data_dir, "routes"))
+    """Write the clean routes table: the delivered one through the route cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "routes")
 
 
 def clean_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered stops through the stop cleaning rules."""
-    return cleaning.clean_stops(read_raw(spark, data_dir, "stops"))
+    """Write the clean stops table: the delivered one through the stop cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "stops")
 
 
 def clean_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered route stops through their cleaning rules."""
-    return cleaning.clean_route_stops(read_raw(spark, data_dir, "route_stops"))
+    """Write the clean route stops table: the delivered one through their cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "route_stops")
 
 
 def clean_buses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered buses through the bus cleaning rules."""
-    return cleaning.clean_buses(read_raw(spark, data_dir, "buses"))
+    """Write the clean buses table: the delivered one through the bus cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "buses")
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered trip reports through the trip cleaning rules."""
-    return cleaning.clean_trips(read_raw(spark, data_dir, "trips"))
+    """Write the clean trip reports table: the delivered one through the trip cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "trips")
 
 
 def clean_passenger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered head counts through their cleaning rules."""
-    return cleaning.clean_passenger_load(read_raw(spark, data_dir, "passenger_load"))
+    """Write the clean head counts table: the delivered one through their cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "passenger_load")
 
 
 def clean_fuel_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered fuel bills through their cleaning rules."""
-    return cleaning.clean_fuel_expenses(read_raw(spark, data_dir, "fuel_expenses"))
+    """Write the clean fuel bills table: the delivered one through their cleaning rules."""
+    return jobs.write_clean_table(spark, data_dir, "fuel_expenses")
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +208,8 @@ def delay_recheck_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, null cells and surplus copies per raw table, measured by the clean job."""
-    return jobs.raw_profile_from_snapshot(spark, data_dir)
+    """Rows, columns, null cells and surplus copies per delivered table."""
+    return quality.profile_tables(raw_tables(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,21 +506,22 @@ def _stream(spark: SparkSession, table: str) -> IngestStream:
     return IngestStream(spark, table, state_root(spark, f"streams/{table}/{new_run_id()}"))
 
 
-def _file_glob(data_dir: str, table: str) -> str:
-    return table_path(data_dir, table).rsplit("/", 1)[1]
+def _arriving(data_dir: str, table: str) -> str:
+    """A pattern that matches a table stored as one file as well as a folder of files."""
+    return f"{table_path(data_dir, table)[:-1]}[{table_path(data_dir, table)[-1]}]"
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip reports cleaned as a stream of arriving files; the clean rows appended so far."""
     stream = _stream(spark, "trips")
-    stream.run(data_dir, _file_glob(data_dir, "trips"))
+    stream.run(_arriving(data_dir, "trips"))
     return stream.clean_rows()
 
 
 def stream_load_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head counts cleaned as a stream of arriving files; the clean rows appended so far."""
     stream = _stream(spark, "passenger_load")
-    stream.run(data_dir, _file_glob(data_dir, "passenger_load"))
+    stream.run(_arriving(data_dir, "passenger_load"))
     return stream.clean_rows()
 
 
@@ -529,7 +530,7 @@ def stream_hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _stream(spark, "trips")
     hourly = HourlyDelay(stream)
     stream.extra.append(hourly)
-    stream.run(data_dir, _file_glob(data_dir, "trips"))
+    stream.run(_arriving(data_dir, "trips"))
     return hourly.result()
 
 
@@ -538,5 +539,5 @@ def stream_route_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _stream(spark, "passenger_load")
     route_day = RouteDayLoad(stream, published_tables(spark, data_dir)["trips"])
     stream.extra.append(route_day)
-    stream.run(data_dir, _file_glob(data_dir, "passenger_load"))
+    stream.run(_arriving(data_dir, "passenger_load"))
     return route_day.result()

@@ -42,16 +42,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, scratch_dir: str
     return spark
 
 
-def state_root(spark: SparkSession, name: str) -> str:
-    """Shared folder for a job's durable state (stream checkpoints, staged versions).
+def _shared_folder(spark: SparkSession) -> str:
+    """`spark.checkpoint.dir`; on a single machine the warehouse folder when that is unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
-    It lies under the cluster's checkpoint folder (`spark.checkpoint.dir`),
-    falling back to the session's warehouse folder when none is configured.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
-    return f"{base.rstrip('/')}/buslane/{name}"
+
+def state_root(spark: SparkSession, name: str) -> str:
+    """Folder for a job's durable state (stream checkpoints, staged versions) in shared storage."""
+    return f"{_shared_folder(spark).rstrip('/')}/buslane/{name}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -51,7 +51,9 @@ def read_delivered_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         if c == "logged_at":
             cols.append(F.col(c).try_cast("timestamp_ntz").alias(c))
         elif spec.published_types[c] == "bigint":
-            cols.append(F.col(c).try_cast("bigint").alias(c))
+            # Spreadsheets write whole ids as 12.0.
+            number = F.col(c).try_cast("decimal(38,6)")
+            cols.append(F.when(number == F.floor(number), number.try_cast("bigint")).alias(c))
         else:
             cols.append(F.col(c))
     return text.select(*cols)

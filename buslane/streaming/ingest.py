@@ -66,6 +66,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         raise
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    df = _read(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     (
         df.write.mode("overwrite")
@@ -131,7 +136,7 @@ class IngestStream:
         )
         _overwrite_partitions(rejected, self.path("rejected"), "batch_id")
         accepted.unpersist()
-        batch_clean = self.spark.read.parquet(self.path("clean")).where(F.col("batch_id") == batch_id)
+        batch_clean = self._clean().where(F.col("batch_id") == batch_id)
         for step in self.extra:
             step(batch_clean, batch_id)
 
@@ -163,14 +168,15 @@ class IngestStream:
         query.awaitTermination()
         return query
 
-    def clean_rows(self) -> DataFrame:
-        """Every clean row the stream has appended so far (empty before the first batch)."""
+    def _clean(self) -> DataFrame:
+        """The clean rows with their batch_id; none before the first valid row."""
         types = {**SPECS[self.table].published_types, "passenger_count": "double"}
         schema = ", ".join(f"{c} {types[c]}" for c in self.columns) + ", batch_id bigint"
-        df = _read(self.spark, self.path("clean"), schema)
-        if df is None:
-            return self.spark.createDataFrame([], schema).select(*self.columns)
-        return df.select(*self.columns)
+        return _read_or_empty(self.spark, self.path("clean"), schema)
+
+    def clean_rows(self) -> DataFrame:
+        """Every clean row the stream has appended so far."""
+        return self._clean().select(*self.columns)
 
     def rejected_rows(self) -> DataFrame:
         """Rows the cleaning rules held back, as delivered, with reject_reason and batch_id."""
@@ -250,7 +256,8 @@ class HourlyDelay:
         )
 
     def result(self) -> DataFrame:
-        partials = self.stream.spark.read.parquet(self.path("hourly_partials"))
+        schema = "route_id bigint, window_start timestamp_ntz, trips bigint, delay_sum bigint, max_delay int, batch_id bigint"
+        partials = _read_or_empty(self.stream.spark, self.path("hourly_partials"), schema)
         g = partials.groupBy("route_id", "window_start").agg(
             F.sum("trips").alias("trips"),
             F.sum("delay_sum").alias("_s"),
@@ -284,7 +291,8 @@ class RouteDayLoad:
         _overwrite_partitions(partial, self.path("route_day_partials"), "batch_id")
 
     def result(self) -> DataFrame:
-        partials = self.stream.spark.read.parquet(self.path("route_day_partials"))
+        schema = "trip_id bigint, load_rows bigint, passengers double, route_id bigint, service_date date, batch_id bigint"
+        partials = _read_or_empty(self.stream.spark, self.path("route_day_partials"), schema)
         return partials.groupBy("route_id", "service_date").agg(
             F.sum("load_rows").alias("load_rows"),
             F.sum("passengers").cast("double").alias("passengers"),

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from buslane.operators import cleaning, operations
-from buslane.plans import jobs
+from buslane.plans import jobs, queries
 from buslane.sources.raw import read_raw, with_null_tokens
 from buslane.streaming.ingest import HourlyDelay, IngestStream
 from buslane.tables import TABLES
@@ -104,7 +104,9 @@ def test_publish_restart_equals_one_run(spark, sf0001):
     ts, _, full = jobs.run_publish(spark, sf0001, clean)
     want = _rows(jobs.publish_counts(ts, full))
     before = ts.manifest()["run_id"]
-    jobs.run_publish(spark, sf0001, clean, stop_after=4)
+    failing = clean["passenger_load"].withColumn("trip_id", F.raise_error(F.lit("stopped")).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.run_publish(spark, sf0001, {**clean, "passenger_load": failing})
     # The stopped run committed nothing: readers still see the previous version.
     assert ts.manifest()["run_id"] == before
     ts2, _, again = jobs.run_publish(spark, sf0001, clean)
@@ -131,12 +133,9 @@ def test_csv_round_trip_and_malformed_lines(spark, sf0001):
         jobs.read_csv_typed(spark, bad, "routes").collect()
 
 
-def test_new_session_reuses_committed_version(spark, sf0001):
+def test_committed_version_is_reused(spark, sf0001):
     ts, manifest = jobs.published_snapshot(spark, sf0001)
     runs_before = ts.manifest()["run_id"]
-    # Forget this session's versions, as a new session would start without them.
-    jobs._SNAPSHOTS.clear()
-    jobs._CLEAN_SNAPSHOTS.clear()
     ts2, manifest2 = jobs.published_snapshot(spark, sf0001)
     assert manifest2["run_id"] == manifest["run_id"] == runs_before
     assert manifest2["info"]["fingerprint"] == jobs.input_fingerprint(spark, sf0001)
@@ -152,3 +151,15 @@ def test_stream_outputs_before_any_file(spark):
     assert stream.clean_rows().count() == 0
     assert stream.rejected_rows().count() == 0
     assert stream.clean_rows().columns == ["load_id", "trip_id", "stop_id", "passenger_count", "logged_at"]
+
+
+def test_replaced_file_is_read_and_folders_are_streamed(spark, sf0001):
+    folder = _scratch()
+    for t in TABLES:
+        # Tables as a cluster writes them: folders of several files.
+        spark.read.parquet(f"{sf0001}/{t}.parquet").repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    whole = jobs.published_from_snapshot(spark, folder)["trips"].count()
+    assert queries.stream_trip_ingest(spark, folder).count() == queries.clean_trips(spark, folder).count() > 0
+    part = spark.read.parquet(f"{sf0001}/trips.parquet").limit(50)
+    part.write.mode("overwrite").parquet(f"{folder}/trips.parquet")
+    assert 0 < jobs.published_from_snapshot(spark, folder)["trips"].count() <= 50 < whole

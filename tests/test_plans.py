@@ -33,7 +33,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     trips_scan = [line for line in scans if "delay_minutes#" in line]
     assert trips_scan and "scheduled_time#" not in trips_scan[0] and "logged_at#" not in trips_scan[0]
     assert "(state#" in trips_scan[0] and "= published)" in trips_scan[0]
-    raw_plan = _plan(queries.clean_routes(spark, sf0001))
+    raw_plan = _plan(clean_tables_lazy(spark, sf0001)["routes"])
     assert "ReadSchema: struct<route_id:bigint,route_name:string,start_stop:string,end_stop:string,distance_km:string>" in raw_plan
 
 
@@ -70,5 +70,6 @@ def test_profile_measured_by_clean_job_equals_profile_pass(spark, sf0001):
     from buslane.plans.inputs import raw_tables
 
     direct = sorted(map(tuple, quality.profile_tables(raw_tables(spark, sf0001)).collect()))
-    measured = sorted(map(tuple, jobs.raw_profile_from_snapshot(spark, sf0001).collect()))
+    ts, _, _ = jobs.run_clean(spark, sf0001)
+    measured = sorted(map(tuple, ts.read("_profile").collect()))
     assert direct == measured
