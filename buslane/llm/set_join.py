@@ -3,13 +3,17 @@
 Two sets with a Jaccard similarity of at least t share a shingle among the
 first (1 - t) |set| + 1 of each, in any common order of all shingles (prefix
 filtering). Shingles found in many texts come last in that order, so a
-passage that many documents quote does not bring them all together.
+passage that many documents quote does not bring them all together. The
+others are in the order of their hashes, so the first few dozen suffice: the
+chance that similar sets share none of them is below that of two shingles
+having the same 64-bit hash.
 
 Texts that share such a key are joined by a signature tree. Every text has
 a bitmap of its shingles; a node holds the OR of its texts' bitmaps and the
 range of their sizes. Two trees, or a tree and itself, are descended
 together, and a pair of nodes is left as soon as its largest possible
-overlap is too small. What remains is compared exactly.
+overlap is too small. Only texts with a possible partner are then fetched
+and compared exactly.
 
 Texts with a common key form a cell. The join runs twice: first every text
 goes to its largest cell, which joins most copies, in groups of any size, at
@@ -19,14 +23,16 @@ different groups are joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from buslane.llm.grouping import Groups
+from buslane.llm.id_filter import mark_wanted
 from buslane.llm.words import mix, shingle_sets
 from buslane.operators.network import connected_components
 from buslane.plans.staging import staged
@@ -40,7 +46,9 @@ TASK_TEXTS = 512
 COMMON_SHARE = 1_000_000
 LEAST_COMMON = 8
 _FANOUT = 8
+_BITS_PER_SHINGLE = 4
 _MOST_BITS = 1 << 17
+_PLACE = ["cell", "first", "second"]
 
 
 # ---- sets, keys and trees, inside a task ------------------------------------------
@@ -55,43 +63,58 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_signed(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))))[0])
 
 
+def first_quarter(shingles: np.ndarray) -> np.ndarray:
+    """The shingles of which similar sets, in the same order, share at least one."""
+    return shingles[:len(shingles) + 1 + -len(shingles) * NUMERATOR // DENOMINATOR]
+
+
 def prefix_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The shingles of which similar sets share at least one; those in `common` (sorted) come last."""
-    needed = -(-len(shingles) * NUMERATOR // DENOMINATOR)
+    """As many shingles as it takes for similar sets to share one; those in `common` (sorted) come last."""
+    rare = len(shingles)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         last = common[at] == shingles
         shingles = np.concatenate([shingles[~last], shingles[last]])
-    return shingles[:len(shingles) - needed + 1]
+        rare -= int(last.sum())
+    # Of two similar sets' shingles, at most so many are in one of them only. If all of the first n
+    # that are not common are among these, the sets share no key: a chance of (alone / rare) ** n.
+    alone = len(shingles) * (DENOMINATOR - NUMERATOR) / NUMERATOR
+    keys = first_quarter(shingles)
+    return keys[:math.ceil(64 * math.log(2) / math.log(rare / alone))] if rare > alone else keys
+
+
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """The set's shingles as bits of 64-bit words; larger sets have longer bitmaps."""
+    bits = 64
+    while bits < min(_BITS_PER_SHINGLE * len(shingles), _MOST_BITS):
+        bits *= 2
+    present = np.zeros(bits, bool)
+    present[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(present).view(np.uint64)
 
 
 class SignatureTree:
     """Sets in the order of their sizes, under nodes of up to _FANOUT children."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        sizes = np.array([len(s) for s in sets])
+    def __init__(self, bitmaps: list[np.ndarray], sizes: np.ndarray):
         self.order = np.argsort(sizes, kind="stable")
-        bits = 64
-        while bits < min(8 * sizes.max(), _MOST_BITS):
-            bits *= 2
-        bitmaps = np.zeros((len(sets), bits // 64), np.uint64)
-        for row, item in enumerate(self.order):
-            present = np.zeros(bits, bool)
-            present[sets[item] & np.uint64(bits - 1)] = True
-            bitmaps[row] = np.packbits(present).view(np.uint64)
         least = most = sizes[self.order]
+        words = np.array([len(bitmaps[item]) for item in self.order])
+        self.words = words.max()
+        # Shorter bitmaps are repeated to the length of the longest.
+        level = np.stack([np.tile(bitmaps[item], self.words // len(bitmaps[item])) for item in self.order])
         # Shingles that share a bit with another one of their set: the overlap can exceed the common bits by these.
-        hidden = least - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
-        self.levels = [(bitmaps, least, most, hidden)]
+        hidden = least - np.bitwise_count(level).sum(axis=1, dtype=np.int64) * words // self.words
+        self.levels = [(level, least, most, hidden, words)]
         while len(least) > 1:
             cuts = np.arange(0, len(least), _FANOUT)
-            bitmaps = np.bitwise_or.reduceat(bitmaps, cuts, axis=0)
+            level = np.bitwise_or.reduceat(level, cuts, axis=0)
             least, most = np.minimum.reduceat(least, cuts), np.maximum.reduceat(most, cuts)
-            hidden = np.maximum.reduceat(hidden, cuts)
-            self.levels.append((bitmaps, least, most, hidden))
+            hidden, words = np.maximum.reduceat(hidden, cuts), np.maximum.reduceat(words, cuts)
+            self.levels.append((level, least, most, hidden, words))
 
-    def close_pairs(self) -> Iterator[tuple[int, np.ndarray]]:
-        """(item, items after it in order that may be similar), by descending the tree against itself."""
+    def close_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of items that may be similar, the smaller sets first, by descending the tree against itself."""
         left = right = np.zeros(1, np.int64)
         for level in range(len(self.levels) - 1, -1, -1):
             keep = self._possible(level, left, right)
@@ -107,21 +130,19 @@ class SignatureTree:
         apart = left < right
         left, right = left[apart], right[apart]
         order = np.argsort(left, kind="stable")
-        left, right = left[order], right[order]
-        items, starts = np.unique(left, return_index=True)
-        for item, found in zip(items, np.split(right, starts[1:]) if len(items) else []):
-            yield self.order[item], self.order[found]
+        return self.order[left[order]], self.order[right[order]]
 
     def _possible(self, level: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether node pairs can hold a similar pair, by their sizes and common bits."""
-        bitmaps, least, most, hidden = self.levels[level]
+        bitmaps, least, most, hidden, words = self.levels[level]
         keep = (most[left] * DENOMINATOR >= least[right] * NUMERATOR) & (most[right] * DENOMINATOR >= least[left] * NUMERATOR)
         tested = np.flatnonzero(keep)
         for lo in range(0, len(tested), 4096):
             part = tested[lo:lo + 4096]
             a, b = left[part], right[part]
             overlap = np.bitwise_count(bitmaps[a] & bitmaps[b]).sum(axis=1, dtype=np.int64)
-            overlap += np.minimum(hidden[a], hidden[b])
+            # Bits that both have only because their bitmaps are repeated count once.
+            overlap = overlap * np.maximum(words[a], words[b]) // self.words + np.minimum(hidden[a], hidden[b])
             # overlap / (size a + size b - overlap) >= NUMERATOR / DENOMINATOR
             keep[part] = overlap * (NUMERATOR + DENOMINATOR) >= (least[a] + least[b]) * NUMERATOR
         return keep
@@ -136,7 +157,9 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def join_sets(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
     """The items' groups after joining all similar sets; items with equal `groups` are together already."""
     joined = Groups(groups)
-    for item, others in SignatureTree(sets).close_pairs():
+    left, right = SignatureTree([bitmap(s) for s in sets], np.array([len(s) for s in sets])).close_pairs()
+    starts = np.flatnonzero(left[1:] != left[:-1]) + 1
+    for item, others in zip(left[np.r_[0, starts]] if len(left) else [], np.split(right, starts)):
         others = others[joined.of[others] != joined.of[item]]
         while len(others):
             if similar(sets[item], sets[others[0]]):
@@ -159,7 +182,7 @@ def _common_keys(docs: DataFrame) -> np.ndarray:
                 name = set_id(shingles)
                 if len(shingles) and name not in seen:
                     seen.add(name)
-                    keys.append(prefix_keys(shingles, keys[0]))
+                    keys.append(first_quarter(shingles))
         found, n = np.unique(np.concatenate(keys), return_counts=True)
         often = (n > 1) & (n >= n.sum() // COMMON_SHARE)
         yield pa.RecordBatch.from_arrays(
@@ -174,35 +197,57 @@ def _common_keys(docs: DataFrame) -> np.ndarray:
 
 
 def _document_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_id and the prefix keys (null for a task's further copies of a set)."""
+    """doc_id, n_shingles, set_id, prefix keys and bitmap (both null for a task's further copies of a set)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, keys, bits = [], [], [], []
             for shingles in shingle_sets(batch["text"], SHINGLE_WORDS):
                 name = set_id(shingles) if len(shingles) else None
                 sizes.append(len(shingles))
                 names.append(name)
-                keys.append(None if name is None or name in seen else _signed(prefix_keys(shingles, common)))
+                known = name is None or name in seen
+                keys.append(None if known else _signed(prefix_keys(shingles, common)))
+                bits.append(None if known else bitmap(shingles).tobytes())
                 seen.add(name)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "keys", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        read, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>")
+        read, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, bits binary")
+
+
+def _sorted_cells(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """The rows sorted by cell, and the row numbers of each."""
+    order = table.sort_by([(c, "ascending") for c in [*_PLACE, "rep"]])
+    cells = np.stack([order[c].to_numpy().astype(np.int64) for c in _PLACE])
+    return order, np.split(np.arange(len(order)), np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1)
+
+
+def _possible_members(table: pa.Table) -> pa.Table:
+    """The members that may be similar to one of another group in their cell, by the cell's signature tree."""
+    order, cells = _sorted_cells(table)
+    groups, sizes, bits = order["grp"].to_numpy(), order["size"].to_numpy(), order["bits"]
+    keep = np.zeros(len(order), bool)
+    for rows in cells:
+        if len(rows) > 1:
+            tree = SignatureTree([np.frombuffer(bits[int(r)].as_buffer(), np.uint64) for r in rows], sizes[rows])
+            left, right = (rows[side] for side in tree.close_pairs())
+            apart = groups[left] != groups[right]
+            keep[left[apart]] = keep[right[apart]] = True
+    return order.filter(pa.array(keep)).select([*_PLACE, "rep", "set_id", "grp"])
 
 
 def _join_cells(table: pa.Table) -> pa.Table:
     """Links found in one task: every text whose group grew, with a text of its new group."""
-    order = table.sort_by([("cell", "ascending"), ("first", "ascending"), ("second", "ascending"), ("rep", "ascending")])
+    order, cells = _sorted_cells(table)
     sets = list(shingle_sets(order["text"], SHINGLE_WORDS))
     reps, groups, names = (order[c].to_numpy() for c in ("rep", "grp", "set_id"))
-    cells = np.stack([order[c].to_numpy().astype(np.int64) for c in ("cell", "first", "second")])
-    borders = np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1
     left, right = [], []
-    for rows in np.split(np.arange(len(reps)), borders):
+    for rows in cells:
         # A doc_id that comes with several texts brings them all; only the one asked for belongs here.
         rows = np.array([r for r in rows if len(sets[r]) and set_id(sets[r]) == names[r]], np.int64)
         if len(rows) > 1:
@@ -215,7 +260,7 @@ def _join_cells(table: pa.Table) -> pa.Table:
     return pa.table({"a": a[a != b], "b": b[a != b]})
 
 
-def _links(docs: DataFrame, members: DataFrame, every_pair: bool) -> DataFrame:
+def _links(docs: DataFrame, bitmaps: DataFrame, members: DataFrame, every_pair: bool) -> DataFrame:
     """Edges (a, b) between the members (cell, rep, set_id, grp) of each cell.
 
     A cell of more than TASK_TEXTS texts is cut into parts. Without
@@ -238,11 +283,16 @@ def _links(docs: DataFrame, members: DataFrame, every_pair: bool) -> DataFrame:
     else:
         places = own
     placed = staged(placed.select("cell", "rep", "set_id", "grp", F.explode(places).alias("at")).select("*", "at.*").drop("at"), "text_cells")
-    tasks = placed.count() // (TASK_TEXTS // 2) + 1
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(placed, "rep")
+    possible = staged(_by_task(placed.join(bitmaps, "set_id"), placed.count()).applyInArrow(
+        _possible_members, "cell bigint, first int, second int, rep bigint, set_id bigint, grp bigint"), "possible_members")
+    texts = mark_wanted(docs, "doc_id", possible.select("rep")).where("_wanted").select(F.col("doc_id").alias("rep"), "text")
     return staged(
-        texts.withColumn("task", F.pmod(F.xxhash64("cell", "first", "second"), F.lit(tasks)))
-        .groupBy("task").applyInArrow(_join_cells, "a bigint, b bigint"), "text_links")
+        _by_task(texts.join(possible, "rep"), possible.count()).applyInArrow(_join_cells, "a bigint, b bigint"), "text_links")
+
+
+def _by_task(members: DataFrame, n: int) -> GroupedData:
+    """The n members grouped into tasks, each with all rows of its cells."""
+    return members.withColumn("task", F.pmod(F.xxhash64(*_PLACE), F.lit(n // (TASK_TEXTS // 2) + 1))).groupBy("task")
 
 
 def link_texts(docs: DataFrame) -> DataFrame:
@@ -259,6 +309,9 @@ def link_texts(docs: DataFrame) -> DataFrame:
     named = sets.where(F.col("set_id").isNotNull() & F.col("doc_id").isNotNull())
     reps = named.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     shared = staged(_cells(named).join(reps, "set_id"), "shared_cells")
+    bitmaps = staged(
+        named.where("bits IS NOT NULL").join(shared.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(
+            F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "bitmaps")
 
     # One cell per text, the largest; cells in parts meet again, one text per group, as long as that makes them smaller.
     first = shared.groupBy("rep", "set_id").agg(F.max(F.struct("n", "cell")).alias("most")).select(
@@ -269,7 +322,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     members, links, groups = members.drop("n"), None, None
     waiting = members.count()
     while waiting:
-        found = _links(docs, members, every_pair=False)
+        found = _links(docs, bitmaps, members, every_pair=False)
         links = found if links is None else links.unionByName(found)
         groups = _groups(links)
         large = members.groupBy("cell").count().where(F.col("count") > TASK_TEXTS).select("cell")
@@ -283,7 +336,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
         still = _grouped(shared.drop("n").join(done, "cell", "left_anti"), groups)
         apart = still.groupBy("cell").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo <> hi").select("cell")
         last = staged(_with_partners(still.join(apart, "cell")), "last_cells")
-        groups = _groups(links.unionByName(_links(docs, last, every_pair=True)))
+        groups = _groups(links.unionByName(_links(docs, bitmaps, last, every_pair=True)))
         reps = _grouped(reps, groups)
     else:
         reps = reps.withColumn("grp", F.col("rep"))
