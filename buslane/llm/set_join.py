@@ -45,6 +45,8 @@ TASK_TEXTS = 512
 # Keys with more than a millionth of all keys, so at most a million, come last in the order.
 COMMON_SHARE = 1_000_000
 LEAST_COMMON = 8
+# Shingles counted of each text, or a quarter of them if that is more.
+LEAST_COUNTED = 256
 _FANOUT = 8
 _BITS_PER_SHINGLE = 4
 _MOST_BITS = 1 << 17
@@ -173,7 +175,7 @@ def join_sets(sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
 
 
 def _common_keys(docs: DataFrame) -> np.ndarray:
-    """Shingles that more than a COMMON_SHARE-th of all prefixes hold, sorted; they only set the order."""
+    """Shingles with more than a COMMON_SHARE-th of all counts, sorted; they only set the order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, keys = set(), [np.zeros(0, np.uint64)]
@@ -182,7 +184,8 @@ def _common_keys(docs: DataFrame) -> np.ndarray:
                 name = set_id(shingles)
                 if len(shingles) and name not in seen:
                     seen.add(name)
-                    keys.append(first_quarter(shingles))
+                    # Common shingles are replaced by later ones, which must have been counted as well.
+                    keys.append(shingles[:max(len(first_quarter(shingles)), LEAST_COUNTED)])
         found, n = np.unique(np.concatenate(keys), return_counts=True)
         often = (n > 1) & (n >= n.sum() // COMMON_SHARE)
         yield pa.RecordBatch.from_arrays(
