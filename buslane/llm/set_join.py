@@ -18,7 +18,7 @@ and compared exactly.
 Texts with a common key form a cell. The join runs twice: first every text
 goes to its largest cell, which joins most copies, in groups of any size, at
 the cost of one comparison each. Then only cells whose texts still lie in
-different groups are joined.
+different groups are joined, again the largest first.
 """
 
 from __future__ import annotations
@@ -264,15 +264,15 @@ def _join_cells(table: pa.Table) -> pa.Table:
 
 
 def _links(docs: DataFrame, bitmaps: DataFrame, members: DataFrame, every_pair: bool) -> DataFrame:
-    """Edges (a, b) between the members (cell, rep, set_id, grp) of each cell.
+    """Edges (a, b) between the members (cell, rep, set_id, grp, met) of each cell.
 
     A cell of more than TASK_TEXTS texts is cut into parts. Without
-    every_pair each part is joined by itself. With it, all texts of
-    different groups meet: if all but one group are small together, they go
-    to every part; else every two parts meet in a task.
+    every_pair each part is joined by itself. With it, all texts meet but
+    those with the same grp, which are linked, and those with the same met,
+    which were compared before: if few texts are outside the largest of
+    these, they go to every part; else every two parts meet in a task.
     """
-    per_group = members.groupBy("cell", "grp").agg(F.count(F.lit(1)).alias("n"))
-    cells = per_group.groupBy("cell").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("grp", F.struct("n", "grp")).alias("main"))
+    cells = _largest(members, "grp").join(_largest(members, "met").drop("n"), "cell")
     parts = F.ceil(F.col("n") / TASK_TEXTS).cast("int")
     placed = members.join(cells, "cell").withColumn("parts", parts).withColumn(
         "part", F.pmod(F.xxhash64("rep", "cell"), F.col("parts")).cast("int"))
@@ -281,8 +281,10 @@ def _links(docs: DataFrame, bitmaps: DataFrame, members: DataFrame, every_pair:
         others = F.sequence(F.lit(0), F.col("parts") - 1)
         star = F.transform(others, lambda q: F.struct(q.alias("first"), q.alias("second")))
         grid = F.transform(others, lambda q: F.struct(F.least("part", q).alias("first"), F.greatest("part", q).alias("second")))
-        few = F.col("n") - F.col("most") <= TASK_TEXTS
-        places = F.when((F.col("parts") == 1) | (few & (F.col("grp") == F.col("main"))), own).when(few, star).otherwise(grid)
+        linked = F.col("grp_most.n") >= F.col("met_most.n")
+        inside = F.when(linked, F.col("grp") == F.col("grp_most.label")).otherwise(F.col("met") == F.col("met_most.label"))
+        few = F.col("n") - F.greatest("grp_most.n", "met_most.n") <= TASK_TEXTS
+        places = F.when((F.col("parts") == 1) | (few & inside), own).when(few, star).otherwise(grid)
     else:
         places = own
     placed = staged(placed.select("cell", "rep", "set_id", "grp", F.explode(places).alias("at")).select("*", "at.*").drop("at"), "text_cells")
@@ -293,6 +295,12 @@ def _links(docs: DataFrame, bitmaps: DataFrame, members: DataFrame, every_pair:
         _by_task(texts.join(possible, "rep"), possible.count()).applyInArrow(_join_cells, "a bigint, b bigint"), "text_links")
 
 
+def _largest(members: DataFrame, label: str) -> DataFrame:
+    """cell, its number n of texts, and <label>_most: the label that most of them have, with their number."""
+    return members.groupBy("cell", F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n")).groupBy("cell").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias(f"{label}_most"))
+
+
 def _by_task(members: DataFrame, n: int) -> GroupedData:
     """The n members grouped into tasks, each with all rows of its cells."""
     return members.withColumn("task", F.pmod(F.xxhash64(*_PLACE), F.lit(n // (TASK_TEXTS // 2) + 1))).groupBy("task")
@@ -325,7 +333,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     members, links, groups = members.drop("n"), None, None
     waiting = members.count()
     while waiting:
-        found = _links(docs, bitmaps, members, every_pair=False)
+        found = _links(docs, bitmaps, members.withColumn("met", F.col("rep")), every_pair=False)
         links = found if links is None else links.unionByName(found)
         groups = _groups(links)
         large = members.groupBy("cell").count().where(F.col("count") > TASK_TEXTS).select("cell")
@@ -337,9 +345,15 @@ def link_texts(docs: DataFrame) -> DataFrame:
     if links is not None:
         # Cells that did not come together as a whole and whose texts are still in different groups.
         still = _grouped(shared.drop("n").join(done, "cell", "left_anti"), groups)
-        apart = still.groupBy("cell").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo <> hi").select("cell")
-        last = staged(_with_partners(still.join(apart, "cell")), "last_cells")
-        groups = _groups(links.unionByName(_links(docs, bitmaps, last, every_pair=True)))
+        last = staged(_with_partners(_apart(still, "grp")), "last_cells")
+        # The large cells overlap, so each text first meets all others in its largest one.
+        sizes = last.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+        largest = last.join(sizes, "cell").groupBy("set_id").agg(F.max(F.struct("n", "cell"))["cell"].alias("met"))
+        last = staged(last.join(largest, "set_id"), "met_cells")
+        links = links.unionByName(
+            _links(docs, bitmaps, last.where("cell = met").withColumn("met", F.col("rep")), every_pair=True))
+        rest = staged(_apart(_apart(_grouped(last, _groups(links)), "grp"), "met"), "rest_cells")
+        groups = _groups(links.unionByName(_links(docs, bitmaps, rest, every_pair=True)))
         reps = _grouped(reps, groups)
     else:
         reps = reps.withColumn("grp", F.col("rep"))
@@ -348,6 +362,12 @@ def link_texts(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", F.coalesce("grp", "doc_id").alias("component_id"))
 
 
+def _apart(members: DataFrame, label: str) -> DataFrame:
+    """The members of cells whose texts do not all have the same label."""
+    cells = members.groupBy("cell").agg(F.min(label).alias("lo"), F.max(label).alias("hi")).where("lo <> hi").select("cell")
+    return members.join(cells, "cell")
+
+
 def _with_partners(members: DataFrame) -> DataFrame:
     """The members without those whose size rules out every other text of their cell."""
     by_size = Window.partitionBy("cell").orderBy("size", "set_id")
