@@ -14,17 +14,18 @@ folder it was built from, so different data sets never mix.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.operators import operations, publish, reports
+from buslane.operators import publish, reports
 from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
 from buslane.sources.raw import read_raw, read_raw_tables
-from buslane.sources.versioned import TableSet, new_run_id, path_exists
+from buslane.sources.versioned import TableSet, new_run_id
 from buslane.tables import SPECS, TABLES, table_path
 
 REPORTS = (
@@ -55,7 +56,13 @@ def _in_parallel(fn, items):
 
 
 # Raise it with every change to what the clean or publish job writes, so that older versions are rebuilt.
-RULES_VERSION = 2
+RULES_VERSION = 3
+
+
+def delivered_files(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
+    """path, length and modificationTime of every file of the given tables; no file is opened."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    return files.select("path", "length", "modificationTime")
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -66,8 +73,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     rebuild. It covers every file's path, length and modification time;
     one row reaches the driver and no data is read.
     """
-    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in TABLES])
-    row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+    row = delivered_files(spark, data_dir).select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
         F.bit_xor("h"), F.count(F.lit(1))).collect()[0]
     return f"{RULES_VERSION}:{row[0]}:{row[1]}"
 
@@ -81,6 +87,26 @@ def table_set(spark: SparkSession, data_dir: str, stage: str) -> TableSet:
     return TableSet(spark, state_root(spark, f"{stage}/{_dataset_key(data_dir)}"))
 
 
+def standing_folder(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    """Folder where a stream or keyed table over one delivered table goes on from call to call.
+
+    New files are added to what the folder holds. When a file seen earlier
+    was replaced or removed, the state built from it no longer holds, and a
+    new folder is begun.
+    """
+    seen = table_set(spark, data_dir, f"standing/{RULES_VERSION}/{name}")
+    files = delivered_files(spark, data_dir, (table,))
+    last = seen.manifest()
+    run = new_run_id()
+    folder = state_root(spark, f"{name}/{_dataset_key(data_dir)}/{run}")
+    if last is not None:
+        changed = spark.read.parquet(last["tables"]["files"]).join(files, files.columns, "left_anti")
+        if changed.isEmpty():
+            folder = last["info"]["folder"]
+    seen.commit(run, {"files": seen.write(run, "files", files)}, {"folder": folder})
+    return folder
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -150,10 +176,9 @@ def run_clean(spark: SparkSession, data_dir: str) -> tuple[TableSet, str, DataFr
 # ---- publish ---------------------------------------------------------------
 
 
-def _flagged_schema(table: str) -> str:
+def published_schema(table: str) -> str:
     types = SPECS[table].published_types
-    cols = ", ".join(f"{c} {types[c]}" for c in SPECS[table].columns)
-    return f"{cols}, reason string, state string"
+    return ", ".join(f"{c} {types[c]}" for c in SPECS[table].columns)
 
 
 def read_published(ts: TableSet, table: str, manifest: dict | None = None) -> DataFrame:
@@ -161,8 +186,7 @@ def read_published(ts: TableSet, table: str, manifest: dict | None = None) -> Da
     m = manifest or ts.manifest()
     if m is None:
         raise LookupError(f"nothing published under {ts.root}")
-    df = ts.spark.read.schema(_flagged_schema(table)).parquet(m["tables"][table])
-    return df.where(F.col("state") == "published").select(*SPECS[table].columns)
+    return ts.spark.read.schema(published_schema(table)).parquet(m["tables"][table])
 
 
 def read_quarantine(ts: TableSet, manifest: dict | None = None) -> DataFrame:
@@ -175,61 +199,54 @@ def read_quarantine(ts: TableSet, manifest: dict | None = None) -> DataFrame:
 def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame]) -> tuple[TableSet, str, dict]:
     """Validate all seven clean tables, then publish them and the quarantine as one version.
 
-    Parents are validated first; each table's check result (row, reason,
-    state) is written to the run's folder, and children are checked
-    against the parent rows read back from there, so nothing is computed
-    twice. Only when all seven are validated and the quarantine is written
-    does the manifest commit the version.
+    Parents are validated first. Each table is written once, with the rows
+    to publish in a folder of their own and the others beside it by reason,
+    and children are checked against the parent rows read back from there.
+    Only when all seven are validated and the quarantine is written does
+    the manifest commit the version; it names the folders of published rows.
     """
     ts = table_set(spark, data_dir, "published")
     run = new_run_id()
     fingerprint = input_fingerprint(spark, data_dir)
     paths: dict[str, str] = {}
-    staged: dict[str, DataFrame] = {}
+    published: dict[str, DataFrame] = {}
 
     def validate(t: str) -> str:
-        parents = {
-            fk.parent: staged[fk.parent].where(F.col("state") == "published")
-            for fk in SPECS[t].foreign_keys
-        }
-        flagged = publish.flag_table(clean[t], t, parents).withColumn(
-            "state", F.when(F.col("reason").isNull(), "published").otherwise("quarantined")
-        )
-        path = ts.table_path(run, t)
-        flagged.write.mode("errorifexists").partitionBy("state").parquet(path)
+        parents = {fk.parent: published[fk.parent] for fk in SPECS[t].foreign_keys}
+        flagged = publish.flag_table(clean[t], t, parents)
+        state = F.coalesce("reason", F.lit("published")).alias("state")
+        flagged.select(*SPECS[t].columns, state).write.mode("errorifexists").partitionBy("state").parquet(
+            ts.table_path(run, t))
+        path = f"{ts.table_path(run, t)}/state=published"
+        # Without a row to publish the folder is missing: it then gets an empty table.
+        spark.createDataFrame([], published_schema(t)).write.mode("ignore").parquet(path)
         return path
 
     # Tables whose parents are validated run side by side, parents first.
     for wave in PUBLISH_WAVES:
         for t, path in zip(wave, _in_parallel(validate, wave)):
             paths[t] = path
-            staged[t] = spark.read.schema(_flagged_schema(t)).parquet(path)
-    quarantine = _union(
-        [
-            publish.quarantined_rows(staged[t].where(F.col("state") == "quarantined").drop("state"), t)
-            for t in TABLES
-        ]
-    )
-    paths["quarantine"] = ts.write(run, "quarantine", quarantine)
+            published[t] = spark.read.schema(published_schema(t)).parquet(path)
+    held = []
+    for t in TABLES:
+        rows = spark.read.schema(f"{published_schema(t)}, state string").parquet(ts.table_path(run, t))
+        rows = rows.where(F.col("state") != "published").withColumnRenamed("state", "reason")
+        held.append(publish.quarantined_rows(rows, t))
+    paths["quarantine"] = ts.write(run, "quarantine", _union(held))
     info = {"fingerprint": fingerprint}
-    manifest = {"run_id": run, "tables": paths, "info": info}
     ts.commit(run, paths, info)
-    return ts, run, manifest
+    return ts, run, {"run_id": run, "tables": paths, "info": info}
 
 
 def publish_counts(ts: TableSet, manifest: dict) -> DataFrame:
     """table_name, published_rows, quarantined_rows of one publish version."""
-    parts = []
-    for t in TABLES:
-        df = ts.spark.read.schema(_flagged_schema(t)).parquet(manifest["tables"][t])
-        parts.append(
-            df.agg(
-                F.lit(t).alias("table_name"),
-                F.count_if(F.col("state") == "published").alias("published_rows"),
-                F.count_if(F.col("state") == "quarantined").alias("quarantined_rows"),
-            )
-        )
-    return _union(parts)
+    published = _union([
+        read_published(ts, t, manifest).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("published_rows"))
+        for t in TABLES
+    ])
+    held = read_quarantine(ts, manifest).groupBy("table_name").agg(F.count(F.lit(1)).alias("_held"))
+    return published.join(held, "table_name", "left").select(
+        "table_name", "published_rows", F.coalesce("_held", F.lit(0)).cast("bigint").alias("quarantined_rows"))
 
 
 # ---- current versions -------------------------------------------------------
@@ -330,11 +347,6 @@ CSV_OPTIONS = {
 }
 
 
-def published_schema(table: str) -> str:
-    types = SPECS[table].published_types
-    return ", ".join(f"{c} {types[c]}" for c in SPECS[table].columns)
-
-
 def csv_ready(df: DataFrame) -> DataFrame:
     """Times as text: yyyy-MM-dd HH:mm:ss, with the fraction of a second only when there is one.
 
@@ -392,65 +404,20 @@ def run_csv_typed_load(spark: SparkSession, data_dir: str, csv_paths: dict[str,
 # ---- keyed merge -----------------------------------------------------------
 
 
-def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str,
-                 winner, buckets: int = 64) -> None:
-    """Merge a batch into a keyed table in place: per key, the winning row stays.
+def merge_latest(ts: TableSet, table: str, batch: DataFrame, winner: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge a batch into a keyed table: per key, the winning row stays. Returns the merged table.
 
-    The table lives under `root`, partitioned by a hash bucket of the key.
-    Only buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite); the merged buckets are first staged in the run's
-    own folder, because Spark cannot overwrite a path it is reading. The
-    winner is an aggregate (max over an ordering struct), so merging is
-    idempotent and independent of batch order; a merge interrupted before
-    its final commit leaves the table unchanged and can simply be rerun.
+    The merged rows are written as a new version, which replaces the current
+    one when it is complete. A merge that stops part way leaves the table as
+    it was and can be rerun. The winner is an aggregate (max over an ordering
+    struct), so merging is idempotent and independent of batch order, and a
+    key with many reports is combined before the shuffle.
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("bucket")
-    cols = batch.columns
-    incoming = batch.select(*cols, bucket)
-    table_path = f"{root.rstrip('/')}/table"
-    try:
-        if path_exists(spark, table_path) is False:
-            raise FileNotFoundError(f"Path does not exist: {table_path}")
-        current = spark.read.parquet(table_path)
-        # At most `buckets` ids: filtering on them prunes the table's partitions.
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        existing = current.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        combined = existing.unionByName(incoming)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        combined = incoming
-    # Clustered by bucket, the per-key aggregate needs no further shuffle and
-    # each bucket is written as one file.
-    merged = winner(combined.repartition("bucket"), by=("bucket",)).select(*cols, "bucket")
-    stage = f"{root.rstrip('/')}/staging/{new_run_id()}"
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(stage)
-    staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
-
-
-def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/table").drop("bucket")
-
-
-def upsert_in_batches(spark: SparkSession, root: str, rows: DataFrame, key: str, winner,
-                      batch_col: str = "logged_at") -> DataFrame:
-    """Merge rows into the keyed table one arrival quarter at a time, oldest first.
-
-    The result does not depend on how rows are split into batches; the
-    quarter is only the cadence at which reports are loaded here.
-    """
-    period = F.concat(F.year(batch_col).cast("string"), F.lit("-Q"), F.quarter(batch_col).cast("string"))
-    # One value per calendar quarter present: a handful of rows.
-    periods = [r[0] for r in rows.select(period.alias("p")).distinct().orderBy("p").collect()]
-    for p in periods:
-        merge_latest(spark, root, rows.where(period.eqNullSafe(F.lit(p))), key, winner)
-    return read_merged(spark, root)
-
-
-def trip_winner(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    return operations.trip_upsert_winner(df, by)
-
-
-def load_winner(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    return operations.load_upsert_winner(df, by)
+    current = ts.manifest()
+    rows = batch
+    if current is not None:
+        rows = ts.spark.read.schema(batch.schema).parquet(current["tables"][table]).unionByName(batch)
+    run = new_run_id()
+    path = ts.write(run, table, winner(rows).select(*batch.columns))
+    ts.commit(run, {table: path})
+    return ts.spark.read.schema(batch.schema).parquet(path)

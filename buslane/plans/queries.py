@@ -484,26 +484,25 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current trips: clean reports merged quarter by quarter, the latest report of a trip wins."""
-    root = state_root(spark, f"trip_upsert/{new_run_id()}")
-    return jobs.upsert_in_batches(
-        spark, root, clean_tables(spark, data_dir)["trips"], "trip_id", jobs.trip_winner
-    )
+    """Current trips: the clean reports merged into the data folder's table, the latest report of a trip wins."""
+    ts = TableSet(spark, jobs.standing_folder(spark, data_dir, "trips", "trip_upsert"))
+    return jobs.merge_latest(ts, "trips", clean_tables(spark, data_dir)["trips"], operations.trip_upsert_winner)
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current head counts: clean counts merged quarter by quarter, the latest recount wins."""
-    root = state_root(spark, f"load_upsert/{new_run_id()}")
-    return jobs.upsert_in_batches(
-        spark, root, clean_tables(spark, data_dir)["passenger_load"], "load_id", jobs.load_winner
+    """Current head counts: the clean counts merged into the data folder's table, the latest recount wins."""
+    ts = TableSet(spark, jobs.standing_folder(spark, data_dir, "passenger_load", "load_upsert"))
+    return jobs.merge_latest(
+        ts, "passenger_load", clean_tables(spark, data_dir)["passenger_load"], operations.load_upsert_winner
     )
 
 
 # ---- streams -----------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, table: str) -> IngestStream:
-    return IngestStream(spark, table, state_root(spark, f"streams/{table}/{new_run_id()}"))
+def _stream(spark: SparkSession, data_dir: str, table: str, name: str) -> IngestStream:
+    """The named stream of a data folder's table; a later call goes on where the last one ended."""
+    return IngestStream(spark, table, jobs.standing_folder(spark, data_dir, table, f"streams/{name}"))
 
 
 def _arriving(data_dir: str, table: str) -> str:
@@ -513,21 +512,21 @@ def _arriving(data_dir: str, table: str) -> str:
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip reports cleaned as a stream of arriving files; the clean rows appended so far."""
-    stream = _stream(spark, "trips")
+    stream = _stream(spark, data_dir, "trips", "trip_ingest")
     stream.run(_arriving(data_dir, "trips"))
     return stream.clean_rows()
 
 
 def stream_load_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head counts cleaned as a stream of arriving files; the clean rows appended so far."""
-    stream = _stream(spark, "passenger_load")
+    stream = _stream(spark, data_dir, "passenger_load", "load_ingest")
     stream.run(_arriving(data_dir, "passenger_load"))
     return stream.clean_rows()
 
 
 def stream_hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay per route and clock hour, kept up to date from the trip stream."""
-    stream = _stream(spark, "trips")
+    stream = _stream(spark, data_dir, "trips", "hourly_delay")
     hourly = HourlyDelay(stream)
     stream.extra.append(hourly)
     stream.run(_arriving(data_dir, "trips"))
@@ -536,8 +535,8 @@ def stream_hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per route and service day, kept up to date from the head-count stream."""
-    stream = _stream(spark, "passenger_load")
-    route_day = RouteDayLoad(stream, published_tables(spark, data_dir)["trips"])
+    stream = _stream(spark, data_dir, "passenger_load", "route_day_load")
+    route_day = RouteDayLoad(stream)
     stream.extra.append(route_day)
     stream.run(_arriving(data_dir, "passenger_load"))
-    return route_day.result()
+    return route_day.result(published_tables(spark, data_dir)["trips"])

@@ -10,6 +10,7 @@ new version at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buslane.plans import jobs
 from buslane.tables import SPECS, TABLES
@@ -27,7 +28,7 @@ def register_published(spark: SparkSession, data_dir: str, database: str = "bus_
         cols = ", ".join(SPECS[t].columns)
         spark.sql(
             f"CREATE OR REPLACE VIEW {database}.{t} AS SELECT {cols} "
-            f"FROM parquet.`{_quote(manifest['tables'][t])}` WHERE state = 'published'"
+            f"FROM parquet.`{_quote(manifest['tables'][t])}`"
         )
     spark.sql(
         f"CREATE OR REPLACE VIEW {database}.quarantine AS "
@@ -36,6 +37,17 @@ def register_published(spark: SparkSession, data_dir: str, database: str = "bus_
     return spark.sql(f"SHOW TABLES IN {database}")
 
 
+def analytics_database(spark: SparkSession, data_dir: str, database: str = "bus_published") -> DataFrame:
+    """Bring the database's seven tables up to date; table_name, columns and row_count as SQL answers them."""
+    listed = register_published(spark, data_dir, database).where(F.col("tableName").isin(*TABLES))
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, array({', '.join(repr(c) for c in spark.table(f'{database}.{t}').columns)}) AS columns, "
+        f"count(*) AS row_count FROM {database}.{t}"
+        for t in TABLES
+    )
+    return spark.sql(counts).join(listed.select(F.col("tableName").alias("table_name")), "table_name", "left_semi")
+
+
 def register_reports(spark: SparkSession, data_dir: str, database: str = "bus_reports") -> DataFrame:
     """Views over the data folder's current report tables; lists them."""
     tables = jobs.table_set(spark, data_dir, "reports").current()

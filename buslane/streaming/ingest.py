@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +48,8 @@ RAW_TYPES = {
 VERDICTS = {"trips": trip_verdicts, "passenger_load": load_verdicts}
 # How far behind the newest scheduled time a trip may be and still count (hourly delay).
 LATENESS_DAYS = 30
+# Files of one batch are cleaned side by side; more than these wait for the next batch.
+FILES_PER_BATCH = 1000
 
 
 def _missing(err: Exception) -> bool:
@@ -120,8 +123,8 @@ class IngestStream:
         accepted = raw.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-        # One file per logging day and batch, instead of one per day and task.
-        _overwrite_partitions(accepted.repartition("log_date"), self.path("ledger"), "batch_id", "log_date")
+        # Rows of a logging day go together as far as they fit one file; a large day is split over tasks.
+        _overwrite_partitions(accepted.hint("rebalance", "log_date"), self.path("ledger"), "batch_id", "log_date")
         text = [c for c in cols if c not in ("logged_at",) and c != SPECS[self.table].key]
         carried = [F.col(c).alias(f"raw_{c}") for c in text]
         verdicts = VERDICTS[self.table](
@@ -136,11 +139,11 @@ class IngestStream:
         )
         _overwrite_partitions(rejected, self.path("rejected"), "batch_id")
         accepted.unpersist()
-        batch_clean = self._clean().where(F.col("batch_id") == batch_id)
+        batch_clean = _read_or_empty(self.spark, f"{self.path('clean')}/batch_id={batch_id}", self.clean_schema())
         for step in self.extra:
             step(batch_clean, batch_id)
 
-    def source(self, landing_dir: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    def source(self, landing_dir: str, file_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         reader = self.spark.readStream.schema(RAW_TYPES[self.table]).option(
             "maxFilesPerTrigger", files_per_batch
         )
@@ -148,7 +151,7 @@ class IngestStream:
             reader = reader.option("pathGlobFilter", file_glob)
         return reader.parquet(landing_dir)
 
-    def run(self, landing_dir: str, file_glob: str | None = None, files_per_batch: int = 1,
+    def run(self, landing_dir: str, file_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH,
             checkpoint: str | None = None, every: str | None = None):
         """Start the stream; resumes from the checkpoint after a stop.
 
@@ -168,21 +171,18 @@ class IngestStream:
         query.awaitTermination()
         return query
 
-    def _clean(self) -> DataFrame:
-        """The clean rows with their batch_id; none before the first valid row."""
+    def clean_schema(self) -> str:
         types = {**SPECS[self.table].published_types, "passenger_count": "double"}
-        schema = ", ".join(f"{c} {types[c]}" for c in self.columns) + ", batch_id bigint"
-        return _read_or_empty(self.spark, self.path("clean"), schema)
+        return ", ".join(f"{c} {types[c]}" for c in self.columns)
 
     def clean_rows(self) -> DataFrame:
-        """Every clean row the stream has appended so far."""
-        return self._clean().select(*self.columns)
+        """Every clean row the stream has appended so far; none before the first valid row."""
+        return _read_or_empty(self.spark, self.path("clean"), self.clean_schema()).select(*self.columns)
 
     def rejected_rows(self) -> DataFrame:
         """Rows the cleaning rules held back, as delivered, with reject_reason and batch_id."""
         schema = RAW_TYPES[self.table] + ", reject_reason string, batch_id bigint"
-        df = _read(self.spark, self.path("rejected"), schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        return _read_or_empty(self.spark, self.path("rejected"), schema)
 
 
 # ---- hourly delay ------------------------------------------------------------
@@ -194,18 +194,45 @@ def _micros(col: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
 
 
+def with_earlier_top(marks: DataFrame) -> DataFrame:
+    """marks (one row per logged_at, with `top`) and `earlier`, the greatest top logged strictly before.
+
+    The running maximum is put together from those within the minute, over
+    the minutes of the day and over the days, so that no task gets more
+    than one minute's marks, one day's minutes, or one row per day.
+    """
+    stamped = marks.withColumn("_minute", F.floor(_micros("logged_at") / 60_000_000)).withColumn(
+        "_day", F.floor(F.col("_minute") / 1440))
+
+    def before(value: str, order: str, *keys: str) -> F.Column:
+        window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max(value).over(window)
+
+    minutes = stamped.groupBy("_day", "_minute").agg(F.max("top").alias("_top"))
+    days = minutes.groupBy("_day").agg(F.max("_top").alias("_top"))
+    days = days.select("_day", before("_top", "_day").alias("_days"))
+    minutes = minutes.select("_day", "_minute", before("_top", "_minute", "_day").alias("_minutes"))
+    return (
+        stamped.withColumn("_within", before("top", "logged_at", "_minute"))
+        .join(minutes, ["_day", "_minute"])
+        .join(days, "_day")
+        .select("logged_at", "top", F.greatest("_within", "_minutes", "_days").alias("earlier"))
+    )
+
+
 class HourlyDelay:
     """Per-batch partial aggregates of delay per route and clock hour of scheduled_time.
 
     A trip is too late, and left out, when its scheduled time is more than
     30 days before the greatest scheduled time among trips logged strictly
-    earlier. The `marks` table keeps, per batch, the greatest scheduled time
-    per minute of logging; a batch looks up the marks of earlier batches by
-    logging minute (so the rule follows logging time even if files arrive
-    out of order), adds its own per-minute maxima, and takes a running
-    maximum over minutes, then within the minute. Only minutes inside the
-    batch's logging span are read individually; everything before is one
-    number, so no window spans more than the batch's own time range.
+    earlier, in this batch or one before. What a batch hands on to the next
+    are its `marks`: the logging times at which the greatest scheduled time
+    rose. Of those more than 30 days older than the newest, only the last is
+    handed on. Trips arrive in logging order; one logged before all marks
+    kept has nothing to be compared with and counts.
+
+    The marks lie in two slots used in turn, so the state takes the room of two
+    batches, and a replayed batch still finds what the one before it left.
     """
 
     def __init__(self, stream: IngestStream, lateness_days: int = LATENESS_DAYS):
@@ -215,45 +242,36 @@ class HourlyDelay:
     def path(self, name: str) -> str:
         return self.stream.path(name)
 
+    def _handed_on(self, batch_id: int) -> DataFrame:
+        """The marks that the batch before left, without those that no longer matter."""
+        schema = "logged_at timestamp_ntz, top timestamp_ntz, batch_id bigint"
+        marks = _read_or_empty(self.stream.spark, f"{self.path('marks')}/slot={(batch_id - 1) % 2}", schema)
+        marks = marks.where(F.col("batch_id") == batch_id - 1).select("logged_at", "top")
+        newest = marks.agg(F.max("logged_at")).collect()[0][0]
+        if newest is None:
+            return marks
+        cut = F.lit(newest - timedelta(days=self.lateness_days))
+        last_old = marks.where(F.col("logged_at") <= cut).agg(F.max("logged_at")).collect()[0][0]
+        return marks if last_old is None else marks.where(F.col("logged_at") >= F.lit(last_old))
+
     def __call__(self, clean: DataFrame, batch_id: int) -> None:
-        spark = self.stream.spark
-        rows = clean.select("route_id", "scheduled_time", "delay_minutes", "logged_at").withColumn(
-            "_t", _micros("logged_at")
-        ).withColumn("_minute", F.floor(F.col("_t") / 60_000_000))
-        per_minute = rows.groupBy("_minute").agg(F.max("scheduled_time").alias("_mmax"))
-        span = per_minute.agg(F.min("_minute"), F.max("_minute")).collect()[0]
-        marks = _read(spark, self.path("marks"), "_minute bigint, _mmax timestamp_ntz, batch_id bigint")
-        before_span = None
-        if marks is not None and span[0] is not None:
-            earlier = marks.where(F.col("batch_id") < batch_id)
-            before_span = earlier.where(F.col("_minute") < span[0]).agg(F.max("_mmax")).collect()[0][0]
-            inside = earlier.where(F.col("_minute").between(span[0], span[1])).select("_minute", "_mmax")
-            per_minute_all = per_minute.unionByName(inside).groupBy("_minute").agg(F.max("_mmax").alias("_mmax"))
-            # Earlier batches' rows of the same minute were logged before this batch's.
-            same_minute_earlier = inside.groupBy("_minute").agg(F.max("_mmax").alias("_prev_same"))
-        else:
-            per_minute_all = per_minute
-            same_minute_earlier = None
-        before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-        prefix = per_minute_all.select("_minute", F.max("_mmax").over(before).alias("_earlier_minutes"))
-        within = Window.partitionBy("_minute").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-        rows = rows.withColumn("_same_minute", F.max("scheduled_time").over(within)).join(prefix, "_minute")
-        parts = [F.col("_earlier_minutes"), F.col("_same_minute"), F.lit(before_span).cast("timestamp_ntz")]
-        if same_minute_earlier is not None:
-            rows = rows.join(same_minute_earlier, "_minute", "left")
-            parts.append(F.col("_prev_same"))
-        highest = F.greatest(*parts)
-        limit = highest - F.expr(f"INTERVAL {self.lateness_days} DAYS")
-        kept = rows.where(highest.isNull() | (F.col("scheduled_time") >= limit))
+        this_batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        rows = clean.select("route_id", "scheduled_time", "delay_minutes", "logged_at")
+        tops = rows.where("logged_at IS NOT NULL").select("logged_at", F.col("scheduled_time").alias("top"))
+        marks = tops.unionByName(self._handed_on(batch_id)).groupBy("logged_at").agg(F.max("top").alias("top"))
+        judged = with_earlier_top(marks)
+        limit = F.col("earlier") - F.expr(f"INTERVAL {self.lateness_days} DAYS")
+        kept = rows.join(judged.select("logged_at", "earlier"), "logged_at", "left").where(
+            F.col("earlier").isNull() | (F.col("scheduled_time") >= limit))
         partial = kept.groupBy("route_id", hour_start("scheduled_time").alias("window_start")).agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("delay_minutes").cast("bigint").alias("delay_sum"),
             F.max("delay_minutes").alias("max_delay"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _overwrite_partitions(partial, self.path("hourly_partials"), "batch_id")
-        _overwrite_partitions(
-            per_minute.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path("marks"), "batch_id"
         )
+        _overwrite_partitions(partial.select("*", this_batch), self.path("hourly_partials"), "batch_id")
+        rises = judged.where(F.col("earlier").isNull() | (F.col("top") > F.col("earlier")))
+        rises = rises.select("logged_at", "top", this_batch, F.lit(batch_id % 2).alias("slot"))
+        _overwrite_partitions(rises, self.path("marks"), "slot")
 
     def result(self) -> DataFrame:
         schema = "route_id bigint, window_start timestamp_ntz, trips bigint, delay_sum bigint, max_delay int, batch_id bigint"
@@ -272,29 +290,28 @@ class HourlyDelay:
 
 
 class RouteDayLoad:
-    """Per-batch head counts per route, service day and trip, joined to the published trips."""
+    """Per-batch head counts per trip; the trips' routes and days are looked up when the result is read."""
 
-    def __init__(self, stream: IngestStream, trips: DataFrame):
+    def __init__(self, stream: IngestStream):
         self.stream = stream
-        self.trips = trips.select(
-            "trip_id", "route_id", F.col("scheduled_time").cast("date").alias("service_date")
-        )
-
-    def path(self, name: str) -> str:
-        return self.stream.path(name)
 
     def __call__(self, clean: DataFrame, batch_id: int) -> None:
         per_trip = clean.groupBy("trip_id").agg(
             F.count(F.lit(1)).alias("load_rows"), F.sum("passenger_count").alias("passengers")
         )
-        partial = per_trip.join(self.trips, "trip_id").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _overwrite_partitions(partial, self.path("route_day_partials"), "batch_id")
-
-    def result(self) -> DataFrame:
-        schema = "trip_id bigint, load_rows bigint, passengers double, route_id bigint, service_date date, batch_id bigint"
-        partials = _read_or_empty(self.stream.spark, self.path("route_day_partials"), schema)
-        return partials.groupBy("route_id", "service_date").agg(
+        partial = per_trip.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _overwrite_partitions(partial, self.stream.path("trip_partials"), "batch_id")
+
+    def result(self, trips: DataFrame) -> DataFrame:
+        """Load rows, passengers and trips per route and service day; counts without a trip in `trips` are left out."""
+        schema = "trip_id bigint, load_rows bigint, passengers double"
+        partials = _read_or_empty(self.stream.spark, self.stream.path("trip_partials"), schema)
+        per_trip = partials.groupBy("trip_id").agg(
+            F.sum("load_rows").alias("load_rows"), F.sum("passengers").alias("passengers")
+        )
+        known = trips.select("trip_id", "route_id", F.col("scheduled_time").cast("date").alias("service_date"))
+        return per_trip.join(known, "trip_id").groupBy("route_id", "service_date").agg(
             F.sum("load_rows").alias("load_rows"),
-            F.sum("passengers").cast("double").alias("passengers"),
-            F.count_distinct("trip_id").alias("trips"),
+            F.sum("passengers").alias("passengers"),
+            F.count(F.lit(1)).alias("trips"),
         )

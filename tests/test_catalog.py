@@ -20,3 +20,9 @@ def test_sql_over_registered_tables(spark, sf0001):
     listed = {r["tableName"] for r in catalog.register_reports(spark, sf0001).collect()}
     assert listed == set(jobs.REPORTS)
     assert spark.sql("SELECT count(*) FROM bus_reports.delayed_routes").collect()[0][0] <= 10
+
+
+def test_database_lists_its_tables_with_columns_and_counts(spark, sf0001):
+    got = {r["table_name"]: (r["columns"], r["row_count"]) for r in catalog.analytics_database(spark, sf0001).collect()}
+    published = queries.published_tables(spark, sf0001)
+    assert got == {t: (df.columns, df.count()) for t, df in published.items()}

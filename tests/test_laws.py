@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buslane.operators import cleaning, operations, reports
 from buslane.plans import jobs, queries
 from buslane.sources.raw import read_raw
+from buslane.sources.versioned import TableSet
 from buslane.tables import TABLES
 
 T = dt.datetime
@@ -57,10 +58,10 @@ def test_end_to_end_twice_gives_the_same_tables(spark, sf0001):
 def test_head_count_merge_is_split_independent(spark, sf0001):
     clean = cleaning.clean_passenger_load(read_raw(spark, sf0001, "passenger_load"))
     parts = clean.randomSplit([0.5, 0.5], seed=11)
-    one, two = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
-    jobs.merge_latest(spark, one, clean, "load_id", jobs.load_winner)
+    one, two = (TableSet(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    jobs.merge_latest(one, "loads", clean, operations.load_upsert_winner)
     for part in (parts[1], parts[0], parts[1]):
-        jobs.merge_latest(spark, two, part, "load_id", jobs.load_winner)
-    a = Counter(map(tuple, jobs.read_merged(spark, one).collect()))
-    b = Counter(map(tuple, jobs.read_merged(spark, two).collect()))
+        jobs.merge_latest(two, "loads", part, operations.load_upsert_winner)
+    a = Counter(map(tuple, one.read("loads").collect()))
+    b = Counter(map(tuple, two.read("loads").collect()))
     assert a == b == Counter(map(tuple, operations.load_upsert_winner(clean).select(*clean.columns).collect()))
