@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from buslane.operators import publish, reports
 from buslane.operators.cleaning import CLEANERS
 from buslane.session import state_root
-from buslane.sources.raw import read_raw, read_raw_tables
+from buslane.sources.raw import delivered_path, read_raw, read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
-from buslane.tables import SPECS, TABLES, table_path
+from buslane.tables import SPECS, TABLES
 
 REPORTS = (
     "delayed_routes",
@@ -61,7 +61,7 @@ RULES_VERSION = 3
 
 def delivered_files(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """path, length and modificationTime of every file of the given tables; no file is opened."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    files = spark.read.format("binaryFile").load([delivered_path(spark, data_dir, t) for t in tables])
     return files.select("path", "length", "modificationTime")
 
 
@@ -421,3 +421,54 @@ def merge_latest(ts: TableSet, table: str, batch: DataFrame, winner: Callable[[D
     path = ts.write(run, table, winner(rows).select(*batch.columns))
     ts.commit(run, {table: path})
     return ts.spark.read.schema(batch.schema).parquet(path)
+
+
+# ---- appended deliveries ----------------------------------------------------
+
+
+def read_appended(ts: TableSet, table: str) -> DataFrame:
+    """All rows appended to a typed table so far; none before the first delivery."""
+    current = ts.manifest()
+    folders = current["tables"].get(table, []) if current else []
+    if not folders:
+        return ts.spark.createDataFrame([], published_schema(table))
+    return ts.spark.read.schema(published_schema(table)).parquet(*folders)
+
+
+def append_rows(ts: TableSet, table: str, delivery: DataFrame) -> None:
+    """Append a delivery to a typed table, whole or not at all.
+
+    Columns are matched by name; those the table lacks are ignored. A missing
+    column, a missing value, or a key that the table has already or
+    the delivery has twice raises ValueError and leaves the table as it was.
+    Only the new rows are written, into a folder of their own, which becomes
+    part of the table once they are checked. One load per set at a time.
+    """
+    spec = SPECS[table]
+    missing = [c for c in spec.columns if c not in delivery.columns]
+    if missing:
+        raise ValueError(f"{table}: the delivery lacks {', '.join(missing)}")
+    run = new_run_id()
+    typed = delivery.select(*[F.col(c).cast(spec.published_types[c]).alias(c) for c in spec.columns])
+    path = ts.write(run, table, typed)
+    rows = ts.spark.read.schema(published_schema(table)).parquet(path)
+    if not rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.columns])).isEmpty():
+        raise ValueError(f"{table}: the delivery has missing values")
+    keys = rows.select(spec.key)
+    if not keys.groupBy(spec.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"{table}: the delivery repeats values of {spec.key}")
+    if not keys.join(read_appended(ts, table).select(spec.key), spec.key, "left_semi").isEmpty():
+        raise ValueError(f"{table}: the table already has some of the delivered values of {spec.key}")
+    tables = (ts.manifest() or {"tables": {}})["tables"]
+    ts.commit(run, {**tables, table: [*tables.get(table, []), path]})
+
+
+def append_deliveries(ts: TableSet, deliveries: dict[str, DataFrame]) -> DataFrame:
+    """Append one delivery per table; table_name, rows_before, appended_rows, rows_after."""
+    counts = []
+    for table, delivery in deliveries.items():
+        before = read_appended(ts, table).count()
+        append_rows(ts, table, delivery)
+        after = read_appended(ts, table).count()
+        counts.append((table, before, after - before, after))
+    return ts.spark.createDataFrame(counts, "table_name string, rows_before bigint, appended_rows bigint, rows_after bigint")

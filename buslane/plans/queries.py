@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from buslane.operators import (
     charts,
     cleaning,
+    demand,
     enrich,
+    fleet,
     models,
     network,
     operations,
@@ -25,7 +27,7 @@ from buslane.operators import (
 )
 from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, published_tables, raw_tables
-from buslane.session import state_root
+from buslane.plans.staging import staged
 from buslane.sources.raw import read_raw
 from buslane.sources.versioned import new_run_id
 from buslane.streaming.ingest import HourlyDelay, IngestStream, RouteDayLoad
@@ -378,6 +380,36 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.dashboard_measures(published_tables(spark, data_dir))
 
 
+def stop_dwell_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean head count per stop and time band, to find crowded stops and when they are crowded."""
+    p = published_tables(spark, data_dir)
+    return demand.stop_dwell_load(p["passenger_load"], p["trips"], p["stops"])
+
+
+def delay_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of service days on which a route's mean delay was poor."""
+    return demand.delay_spells(published_tables(spark, data_dir)["trips"])
+
+
+def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's daily passengers over the last four weeks, forecast from the time before, beside those carried."""
+    p = published_tables(spark, data_dir)
+    return demand.passenger_forecast(staged(demand.route_days(p["trips"], p["passenger_load"]), "route_days"))
+
+
+def vehicle_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy of each bus over the trips it really ran."""
+    p = published_tables(spark, data_dir)
+    duties = spark.read.parquet(table_path(data_dir, "duties"))
+    return fleet.vehicle_occupancy(p["passenger_load"], p["trips"], p["buses"], duties)
+
+
+def fleet_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet shared among the routes in proportion to their passengers, and what changes."""
+    p = published_tables(spark, data_dir)
+    return fleet.fleet_rebalance(p["routes"], p["buses"], p["trips"], p["passenger_load"])
+
+
 # ---- network ---------------------------------------------------------------
 
 

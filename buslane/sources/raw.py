@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from buslane.functions.text import null_tokens
+from buslane.sources.versioned import path_exists
 from buslane.tables import SPECS, TABLES, table_path
 
 
@@ -20,9 +21,18 @@ def with_null_tokens(df: DataFrame) -> DataFrame:
     )
 
 
+def delivered_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a delivered table lies: <table>.csv if the data folder has it, else <table>.parquet."""
+    csv = table_path(data_dir, table, "csv")
+    return csv if path_exists(spark, csv) else table_path(data_dir, table)
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One delivered table, its columns in catalogue order, missing-value tokens as null."""
-    df = spark.read.parquet(table_path(data_dir, table))
+    path = delivered_path(spark, data_dir, table)
+    if path.endswith(".csv"):
+        return read_delivered_csv(spark, path, table)
+    df = spark.read.parquet(path)
     return with_null_tokens(df.select(*SPECS[table].columns))
 
 
@@ -33,7 +43,9 @@ def read_delivered_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     to timestamp_ntz, as in the Parquet deliveries; checked numbers and
     times stay text for the cleaning jobs. Quoted fields may hold commas,
     doubled quotes and line breaks; a line with more fields than the
-    header fails the read instead of being cut silently.
+    header fails the read instead of being cut silently, and so does a file
+    whose columns come in another order than in the table's other files.
+    A file is read by one task, so large tables should come as several files.
     """
     df = (
         spark.read.option("header", "true")
@@ -42,6 +54,7 @@ def read_delivered_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("inferSchema", "false")
+        .option("enforceSchema", "false")
         .csv(path)
     )
     spec = SPECS[table]

@@ -142,6 +142,6 @@ FOREIGN_KEYS = (
 )
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str, fmt: str = "parquet") -> str:
     """Location of one delivered table inside a data folder."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{data_dir.rstrip('/')}/{table}.{fmt}"

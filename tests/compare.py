@@ -38,7 +38,7 @@ def normalize(rows) -> Counter:
 
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, "duties"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(data_dir, t)}')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
