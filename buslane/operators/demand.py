@@ -77,7 +77,7 @@ def passenger_forecast(days: DataFrame, cutoff: dt.date | None = None) -> DataFr
     """
     if cutoff is None:
         last = days.agg(F.max("service_date")).collect()[0][0]
-        cutoff = last - dt.timedelta(days=FORECAST_DAYS) if last else dt.date.min
+        cutoff = (last or dt.date(1970, 1, 1)) - dt.timedelta(days=FORECAST_DAYS)
     past = days.where(F.col("service_date") <= F.lit(cutoff))
     first = past.agg(F.min("service_date")).collect()[0][0] or cutoff
     weeks = min(HISTORY_WEEKS, max(1, ((cutoff - first).days + 1) // 7))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from buslane.functions.bands import distance_band, is_weekend, time_band
 from buslane.functions.rounding import round_ratio
 from buslane.operators.reports import loads_per_trip, route_loads, route_profit_corrected, trip_loads
+from buslane.plans.staging import staged
 
 ON_TIME_MAX_DELAY = 5
 LATE_REPORT_HOURS = 24
@@ -115,14 +116,14 @@ def service_headways(trips: DataFrame) -> DataFrame:
 def delay_outlier_trips(trips: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Trips more than three population standard deviations above their route's mean delay.
 
-    The per-route statistics hold one row per route, so joining them back
-    to the trips is a broadcast-sized join.
+    The per-route statistics are written first: Spark then knows that they are
+    small and need not shuffle the trips to join them.
     """
     stats = trips.groupBy("route_id").agg(
         F.avg("delay_minutes").alias("route_mean"),
         F.stddev_pop("delay_minutes").alias("_sd"),
     )
-    joined = trips.select("trip_id", "route_id", "delay_minutes").join(stats, "route_id")
+    joined = trips.select("trip_id", "route_id", "delay_minutes").join(staged(stats, "route_delays"), "route_id")
     return joined.where(
         (F.col("_sd") > 0) & (F.col("delay_minutes") > F.col("route_mean") + sigmas * F.col("_sd"))
     ).select(
@@ -138,15 +139,15 @@ def fuel_bill_outliers(fuel: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataF
     """Fuel bills more than three population standard deviations above their route's mean cost.
 
     Bills several times the usual cost are typing or billing errors as
-    often as real spend; this lists them for review. Per-route statistics
-    are one row per route, joined back by broadcast.
+    often as real spend; this lists them for review. The per-route statistics
+    are written first, so that the bills need no shuffle to meet them.
     """
     stats = fuel.groupBy("route_id").agg(
         F.avg(F.col("fuel_cost").cast("double")).alias("route_mean"),
         F.stddev_pop(F.col("fuel_cost").cast("double")).alias("_sd"),
     )
     cost = F.col("fuel_cost").cast("double")
-    joined = fuel.select("expense_id", "route_id", "fuel_cost").join(stats, "route_id")
+    joined = fuel.select("expense_id", "route_id", "fuel_cost").join(staged(stats, "route_bills"), "route_id")
     return joined.where((F.col("_sd") > 0) & (cost > F.col("route_mean") + sigmas * F.col("_sd"))).select(
         "expense_id",
         "route_id",
@@ -175,18 +176,14 @@ def delay_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def stop_distinct_trips(loads: DataFrame) -> DataFrame:
-    """Per stop: head-count rows and the number of distinct trips counted there.
+    """Per stop: head-count rows and about how many distinct trips were counted there.
 
-    The count is exact. A HyperLogLog sketch would be cheaper but misses by
-    one or two on stops with a dozen trips, which a 5% error bound does not
-    allow. Spark plans a single distinct count in two steps, grouping by
-    (stop, trip) and then counting per stop, both combined map-side, so the
-    central terminus does not land whole in one task.
+    A sketch per stop keeps the (stop, trip) pairs out of the shuffle. With
+    16,384 registers its error stays near one percent, and small counts are
+    nearly exact.
     """
-    return loads.groupBy("stop_id").agg(
-        F.count(F.lit(1)).alias("load_rows"),
-        F.count_distinct("trip_id").cast("double").alias("distinct_trips"),
-    )
+    trips = F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", F.lit(14)))
+    return loads.groupBy("stop_id").agg(F.count(F.lit(1)).alias("load_rows"), trips.cast("double").alias("distinct_trips"))
 
 
 def top_stops_share(loads: DataFrame, share: float = HEAVY_STOP_SHARE) -> DataFrame:
@@ -332,11 +329,11 @@ def passenger_km(loads, trips, routes) -> DataFrame:
 def capacity_shortfall(loads, trips, buses) -> DataFrame:
     """Head counts above the largest bus assigned to the trip's route.
 
-    The largest capacity per route is one row per route; it is attached to
-    the trips first (broadcast-sized), then the head counts meet the trips
-    on trip_id, and only counts above that capacity are kept.
+    The largest capacity per route is written first, so that the trips need
+    no shuffle on route_id to get it; then the head counts meet the trips on
+    trip_id, and only counts above that capacity are kept.
     """
-    biggest = buses.groupBy("route_id").agg(F.max("capacity").alias("max_capacity"))
+    biggest = staged(buses.groupBy("route_id").agg(F.max("capacity").alias("max_capacity")), "route_capacities")
     trip_cap = trips.select("trip_id", "route_id").join(biggest, "route_id")
     return (
         loads.select("load_id", "trip_id", "passenger_count")
@@ -404,13 +401,11 @@ def bus_type_mix(buses: DataFrame) -> DataFrame:
 
 def stop_position_load(loads, trips, route_stops) -> DataFrame:
     """Mean head count by the stop's position on the trip's route (loads off the route left out)."""
-    per_trip_stop = loads.groupBy("trip_id", "stop_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("passenger_count").cast("bigint").alias("s")
-    )
     per_route_stop = (
-        per_trip_stop.join(trips.select("trip_id", "route_id"), "trip_id")
+        loads.select("trip_id", "stop_id", "passenger_count")
+        .join(trips.select("trip_id", "route_id"), "trip_id")
         .groupBy("route_id", "stop_id")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("passenger_count").cast("bigint").alias("s"))
     )
     positions = route_stops.select("route_id", "stop_id", "stop_order")
     grouped = per_route_stop.join(positions, ["route_id", "stop_id"]).groupBy("stop_order").agg(

@@ -14,15 +14,14 @@ before anything is written:
 * parents are decided first, so children are checked against what is
   actually published.
 
-All checks are joins against key sets: the duplicate keys of a table and
-the published keys of a parent. Both are far smaller than the table they
-check, so adaptive execution broadcasts them at run time when they fit and
-falls back to a shuffle join when they do not.
+References are checked by joins with the published keys of the parent.
+Adaptive execution broadcasts these at run time when they fit and falls back
+to a shuffle join when they do not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslane.tables import SPECS, TABLES
@@ -64,10 +63,8 @@ def flag_table(df: DataFrame, table: str, published_parents: dict[str, DataFrame
     typed = conform(df, table)
     key = spec.key
 
-    duplicate_keys = (
-        typed.groupBy(key).count().where(F.col("count") > 1).select(key, F.lit(True).alias("_dup"))
-    )
-    flagged = typed.join(duplicate_keys, key, "left")
+    # Keys hardly repeat, so counting over them needs one scan and one even shuffle.
+    flagged = typed.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
 
     checks: list[tuple[str, object]] = []
     any_null = F.lit(False)

@@ -6,7 +6,7 @@ import pytest
 
 from buslane.operators import reports
 from buslane.plans import queries
-from buslane.plans.inputs import clean_tables, clean_tables_lazy, published_tables_lazy
+from buslane.plans.inputs import clean_tables, clean_tables_lazy, published_tables, published_tables_lazy
 
 PLANNED = [
     "delayed_routes", "underutilized_routes", "peak_hours", "route_profit", "route_profit_corrected",
@@ -32,7 +32,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     trips_scan = [line for line in scans if "delay_minutes#" in line]
     assert trips_scan and "scheduled_time#" not in trips_scan[0] and "logged_at#" not in trips_scan[0]
-    assert "(state#" in trips_scan[0] and "= published)" in trips_scan[0]
+    # Rows held back lie in other folders, which the reports never open.
+    assert all("/state=published/" in f for f in published_tables(spark, sf0001)["trips"].inputFiles())
     raw_plan = _plan(clean_tables_lazy(spark, sf0001)["routes"])
     assert "ReadSchema: struct<route_id:bigint,route_name:string,start_stop:string,end_stop:string,distance_km:string>" in raw_plan
 
