@@ -1,4 +1,4 @@
-"""Dropping lines that recur across documents, found as log templates.
+"""Dropping lines and passages that recur across documents, found as log templates.
 
 A parse tree of fixed depth sorts lines by their number of words and their
 first words. In a leaf, the commonest line is the template; a line of the
@@ -6,6 +6,11 @@ leaf that has the same word in most places belongs to it, so numbers, names
 and other fields that vary do not hide a recurring line. A template found
 in several documents stays in the first of them and is dropped elsewhere.
 
+Long lines go into the tree as a whole and also sentence by sentence, so a
+passage is found wherever in a line it begins or ends. Up to a sentence or
+two at its ends can stay, and a passage inside a line that holds no end of a
+sentence is not found.
+
 All of it is built from SQL functions on columns.
 """
 
@@ -22,6 +27,15 @@ LEAST_WORDS = 8
 DEPTH = 4
 # Share of places in which a line must agree with its leaf's template.
 SIMILARITY = 0.8
+# A piece of a line: at least LEAST_WORDS words, up to the end of a sentence; the last may be shorter.
+# Every piece begins where the one before ended, so long texts are read once.
+PIECE = rf"\G(?!\z)(?:\n|(?<=[.!?]) )?((?:[^ \n]*+ ){{{LEAST_WORDS - 1}}}[^\n]*?[.!?](?= )|[^\n]*+)"
+
+
+def _pieces(text: Column) -> Column:
+    """The pieces of all lines of a text; those of one line are joined by single spaces."""
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(1))
+
 
 def _words(line: Column) -> Column:
     return F.split(line, " ")
@@ -34,9 +48,9 @@ def _leaf(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """text_hash, line and leaf of every distinct line with at least LEAST_WORDS words."""
+    """doc_id, text_hash, line and leaf of every distinct line and piece of a line with at least LEAST_WORDS words."""
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
-                        F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
+                        F.explode(F.array_union(F.split(text, "\n"), _pieces(F.col(text)))).alias("line"))
     # A line of n words has at least 2 n - 1 characters; most short ones go without being split.
     long = lines.where(F.length("line") >= 2 * LEAST_WORDS - 1).withColumn("words", _words(F.col("line")))
     return long.where(F.size("words") >= LEAST_WORDS).select("doc_id", "text_hash", "line", _leaf(F.col("words")).alias("leaf"))
@@ -69,9 +83,9 @@ def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents without their recurring lines, and with n_dropped, the number of lines dropped.
+    """The documents without their recurring lines and passages, and with n_dropped, the number of lines dropped or shortened.
 
-    A recurring line stays in the document with the smallest doc_id (null
+    What recurs stays in the document with the smallest doc_id (null
     first) and in exact copies of that document's text. Lines of fewer than
     LEAST_WORDS words always stay, and so does every document: one that
     loses all its lines has an empty text. Null and empty texts are
@@ -80,15 +94,31 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
     found = staged(recurring_lines(docs, text), "recurring_lines")
+    here = F.col("text_hash") == F.col("keeper")
     dropped = staged(
         _lines(docs, text).select("text_hash", F.xxhash64("line").alias("line_hash")).distinct()
-        .join(found, "line_hash").where("text_hash <> keeper")
-        .groupBy("text_hash").agg(F.collect_set("line_hash").alias("_dropped")), "dropped_lines")
+        .join(found, "line_hash").groupBy("text_hash").agg(
+            F.collect_set(F.when(~here, F.col("line_hash"))).alias("_dropped"),
+            F.collect_set(F.when(here, F.col("line_hash"))).alias("_kept")).where(F.size("_dropped") > 0), "dropped_lines")
     joined = docs.select(*kept, F.xxhash64(text).alias("text_hash")).join(dropped, "text_hash", "left")
     lines = F.split(text, "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains("_dropped", F.xxhash64(line)))
+    # array_join leaves out the lines that are null.
+    left = F.transform(lines, _what_stays)
+    changed = F.filter(F.zip_with(lines, left, lambda a, b: ~a.eqNullSafe(b)), lambda x: x)
     touched = F.col("_dropped").isNotNull()
     return joined.select(
         *[F.when(touched, F.array_join(left, "\n")).otherwise(F.col(c)).alias(c) if c == text else c for c in kept],
-        F.when(touched, F.size(lines) - F.size(left)).otherwise(0).alias("n_dropped"),
+        F.when(touched, F.size(changed)).otherwise(0).alias("n_dropped"),
     )
+
+
+def _what_stays(line: Column) -> Column:
+    """The line without its dropped pieces, or null if none is left.
+
+    Of a dropped line, the pieces stay that other documents lost because this one has them.
+    """
+    whole = F.array_contains("_dropped", F.xxhash64(line))
+    pieces = _pieces(line)
+    stay = F.filter(pieces, lambda p: F.when(whole, F.array_contains("_kept", F.xxhash64(p))).otherwise(
+        ~F.array_contains("_dropped", F.xxhash64(p))))
+    return F.when(F.size(stay) == F.size(pieces), line).when(F.size(stay) > 0, F.array_join(stay, " "))
