@@ -16,13 +16,17 @@ All of it is built from SQL functions on columns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslane.plans.staging import staged
 
-# Shorter lines recur by chance.
+# Shorter lines recur by chance; they are dropped only if this share of all texts has them, and so many texts at least.
 LEAST_WORDS = 8
+SHARE = 0.001
+LEAST_TEXTS = 5
 # Leading words that choose the leaf.
 DEPTH = 4
 # Share of places in which a line must agree with its leaf's template.
@@ -48,38 +52,45 @@ def _leaf(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
-    """doc_id, text_hash, line and leaf of every distinct line and piece of a line with at least LEAST_WORDS words."""
+    """doc_id, text_hash, line, short and leaf of every distinct line with a letter and every piece that is not short."""
+    pieces = F.filter(_pieces(F.col(text)), lambda p: ~_short(p))
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
-                        F.explode(F.array_union(F.split(text, "\n"), _pieces(F.col(text)))).alias("line"))
-    # A line of n words has at least 2 n - 1 characters; most short ones go without being split.
-    long = lines.where(F.length("line") >= 2 * LEAST_WORDS - 1).withColumn("words", _words(F.col("line")))
-    return long.where(F.size("words") >= LEAST_WORDS).select("doc_id", "text_hash", "line", _leaf(F.col("words")).alias("leaf"))
+                        F.explode(F.array_union(F.split(text, "\n"), pieces)).alias("line"))
+    return lines.where(F.col("line").rlike(r"\p{L}")).select(
+        "doc_id", "text_hash", "line", _short(F.col("line")).alias("short"), _leaf(_words(F.col("line"))).alias("leaf"))
+
+
+def _short(line: Column) -> Column:
+    return ~line.rlike(f"^(?:[^ ]*+ ){{{LEAST_WORDS - 1}}}")
 
 
-def recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(line_hash, keeper): every line to drop, and the hash of the one text in which it stays.
+def recurring_lines(docs: DataFrame, least: int, text: str = "text") -> DataFrame:
+    """(line_hash, keeper, short_cluster): every line found in several texts, and the hash of the one text in which it stays.
 
+    short_cluster names a short line's template, and is null for others.
+    Templates of short lines that fewer than `least` texts can hold are left out.
     Only leaves that occur in at least two different texts are looked at
     word by word. Copies of a whole text count as one text.
     """
     lines = _lines(docs, text)
-    several = F.min("text_hash") != F.max("text_hash")
+    several = (F.min("text_hash") != F.max("text_hash")) & (~F.first("short") | (F.count(F.lit(1)) >= least))
     # Written first: Spark then knows its size, and sends it to the lines if it is small.
     shared = staged(lines.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf"), "shared_leaves")
     place = F.struct("doc_id", "text_hash")
-    per_line = lines.join(shared, "leaf").groupBy("leaf", "line").agg(
+    per_line = lines.join(shared, "leaf").groupBy("leaf", "line", "short").agg(
         F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("lo"), F.max("text_hash").alias("hi"),
         F.min(place).alias("first"))
     templates = per_line.groupBy("leaf").agg(F.max_by("line", F.struct("n", "line")).alias("template"))
     same = F.filter(F.zip_with(_words(F.col("line")), _words(F.col("template")), lambda a, b: a == b), lambda x: x)
     member = F.size(same) >= SIMILARITY * F.size(_words(F.col("line")))
     clustered = per_line.join(templates, "leaf").select(
-        F.xxhash64("line").alias("line_hash"), "lo", "hi", "first",
+        F.xxhash64("line").alias("line_hash"), "lo", "hi", "first", "short",
         F.xxhash64(F.when(member, F.col("template")).otherwise(F.col("line"))).alias("cluster"))
     clusters = clustered.groupBy("cluster").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("first")["text_hash"].alias("keeper")
     ).where("lo <> hi").select("cluster", "keeper")
-    return clustered.join(clusters, "cluster").select("line_hash", "keeper")
+    return clustered.join(clusters, "cluster").select(
+        "line_hash", "keeper", F.when(F.col("short"), F.col("cluster")).alias("short_cluster"))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -87,17 +98,22 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     What recurs stays in the document with the smallest doc_id (null
     first) and in exact copies of that document's text. Lines of fewer than
-    LEAST_WORDS words always stay, and so does every document: one that
+    LEAST_WORDS words are dropped only if a SHARE of all different texts,
+    and at least LEAST_TEXTS, have them. Every document stays: one that
     loses all its lines has an empty text. Null and empty texts are
     unchanged. Repeated rows are treated alike. A column named n_dropped is
     replaced.
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
-    found = staged(recurring_lines(docs, text), "recurring_lines")
+    least = max(LEAST_TEXTS, math.ceil(SHARE * docs.select(F.xxhash64(text)).distinct().count()))
+    found = staged(recurring_lines(docs, least, text), "recurring_lines")
+    places = staged(_lines(docs, text).select("text_hash", F.xxhash64("line").alias("line_hash")).distinct().join(
+        found, "line_hash"), "recurring_places")
+    rare = staged(places.where("short_cluster IS NOT NULL").select("short_cluster", "text_hash").distinct().groupBy(
+        "short_cluster").count().where(F.col("count") < least).select("short_cluster"), "rare_short_lines")
     here = F.col("text_hash") == F.col("keeper")
     dropped = staged(
-        _lines(docs, text).select("text_hash", F.xxhash64("line").alias("line_hash")).distinct()
-        .join(found, "line_hash").groupBy("text_hash").agg(
+        places.join(rare, "short_cluster", "left_anti").groupBy("text_hash").agg(
             F.collect_set(F.when(~here, F.col("line_hash"))).alias("_dropped"),
             F.collect_set(F.when(here, F.col("line_hash"))).alias("_kept")).where(F.size("_dropped") > 0), "dropped_lines")
     joined = docs.select(*kept, F.xxhash64(text).alias("text_hash")).join(dropped, "text_hash", "left")
@@ -120,5 +136,5 @@ def _what_stays(line: Column) -> Column:
     whole = F.array_contains("_dropped", F.xxhash64(line))
     pieces = _pieces(line)
     stay = F.filter(pieces, lambda p: F.when(whole, F.array_contains("_kept", F.xxhash64(p))).otherwise(
-        ~F.array_contains("_dropped", F.xxhash64(p))))
+        _short(p) | ~F.array_contains("_dropped", F.xxhash64(p))))
     return F.when(F.size(stay) == F.size(pieces), line).when(F.size(stay) > 0, F.array_join(stay, " "))
