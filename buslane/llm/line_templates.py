@@ -1,9 +1,10 @@
 """Dropping lines and passages that recur across documents, found as log templates.
 
 A parse tree of fixed depth sorts lines by their number of words and their
-first words. In a leaf, the commonest line is the template; a line of the
+first words. In a leaf, the commonest line is a template; a line of the
 leaf that has the same word in most places belongs to it, so numbers, names
-and other fields that vary do not hide a recurring line. A template found
+and other fields that vary do not hide a recurring line. The commonest of
+the other lines is the next template, until every line has one. A template found
 in several documents stays in the first of them and is dropped elsewhere.
 
 Long lines go into the tree as a whole and also sentence by sentence, so a
@@ -21,6 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buslane.llm.id_filter import mark_wanted
 from buslane.plans.staging import staged
 
 # Shorter lines recur by chance; they are dropped only if this share of all texts has them, and so many texts at least.
@@ -29,7 +31,7 @@ SHARE = 0.001
 LEAST_TEXTS = 5
 # Leading words that choose the leaf.
 DEPTH = 4
-# Share of places in which a line must agree with its leaf's template.
+# Share of places in which a line must agree with its template.
 SIMILARITY = 0.8
 # A piece of a line: at least LEAST_WORDS words, up to the end of a sentence; the last may be shorter.
 # Every piece begins where the one before ended, so long texts are read once.
@@ -45,10 +47,10 @@ def _words(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def _leaf(words: Column) -> Column:
+def _leaf(line: Column) -> Column:
     """Hash of the path to a line's leaf: its number of words and its first words, <*> for those with a digit."""
-    first = F.transform(F.slice(words, 1, DEPTH), lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
-    return F.xxhash64(F.size(words), first)
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, F.regexp_replace(F.substring_index(line, " ", DEPTH), "[^ ]*[0-9][^ ]*", "<*>"))
 
 
 def _lines(docs: DataFrame, text: str) -> DataFrame:
@@ -57,35 +59,48 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
                         F.explode(F.array_union(F.split(text, "\n"), pieces)).alias("line"))
     return lines.where(F.col("line").rlike(r"\p{L}")).select(
-        "doc_id", "text_hash", "line", _short(F.col("line")).alias("short"), _leaf(_words(F.col("line"))).alias("leaf"))
+        "doc_id", "text_hash", "line", _short(F.col("line")).alias("short"), _leaf(F.col("line")).alias("leaf"))
 
 
 def _short(line: Column) -> Column:
     return ~line.rlike(f"^(?:[^ ]*+ ){{{LEAST_WORDS - 1}}}")
 
 
-def recurring_lines(docs: DataFrame, least: int, text: str = "text") -> DataFrame:
-    """(line_hash, keeper, short_cluster): every line found in several texts, and the hash of the one text in which it stays.
+def _alike(words: Column, template: Column) -> Column:
+    same = F.filter(F.zip_with(words, template, lambda a, b: a == b), lambda x: x)
+    return (F.size(words) == F.size(template)) & (F.size(same) >= SIMILARITY * F.size(words))
 
-    short_cluster names a short line's template, and is null for others.
-    Templates of short lines that fewer than `least` texts can hold are left out.
-    Only leaves that occur in at least two different texts are looked at
-    word by word. Copies of a whole text count as one text.
-    """
+
+def _templates(lines: Column) -> Column:
+    """The words of a leaf's templates, from its different lines (rank, line): each line that is like none before it."""
+    return F.aggregate(
+        F.transform(F.sort_array(lines), lambda x: _words(x["line"])), F.array().cast("array<array<string>>"),
+        lambda found, words: F.when(F.exists(found, lambda t: _alike(words, t)), found).otherwise(F.array_append(found, words)))
+
+
+def _shared_leaves(docs: DataFrame, text: str, least: int) -> DataFrame:
+    """The lines, as _lines() has them, whose leaf is found in two different texts, and few others; only these can recur."""
     lines = _lines(docs, text)
+    # A leaf with fewer short lines than have to be in different texts has no common one.
     several = (F.min("text_hash") != F.max("text_hash")) & (~F.first("short") | (F.count(F.lit(1)) >= least))
-    # Written first: Spark then knows its size, and sends it to the lines if it is small.
     shared = staged(lines.groupBy("leaf").agg(several.alias("several")).where("several").select("leaf"), "shared_leaves")
-    place = F.struct("doc_id", "text_hash")
-    per_line = lines.join(shared, "leaf").groupBy("leaf", "line", "short").agg(
+    return mark_wanted(lines, "leaf", shared).where("_wanted").drop("_wanted")
+
+
+def recurring_lines(lines: DataFrame) -> DataFrame:
+    """(line_hash, keeper, short_cluster): every line found in several texts, and the hash of the one text in which it stays.
+
+    short_cluster names a short line's template, and is null for others.
+    Copies of a whole text count as one text.
+    """
+    per_line = staged(lines.groupBy("leaf", "line", "short").agg(
         F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("lo"), F.max("text_hash").alias("hi"),
-        F.min(place).alias("first"))
-    templates = per_line.groupBy("leaf").agg(F.max_by("line", F.struct("n", "line")).alias("template"))
-    same = F.filter(F.zip_with(_words(F.col("line")), _words(F.col("template")), lambda a, b: a == b), lambda x: x)
-    member = F.size(same) >= SIMILARITY * F.size(_words(F.col("line")))
+        F.min(F.struct("doc_id", "text_hash")).alias("first")), "different_lines")
+    templates = per_line.groupBy("leaf").agg(_templates(F.collect_list(F.struct((-F.col("n")).alias("rank"), "line"))).alias("templates"))
+    words = _words(F.col("line"))
+    template = F.filter("templates", lambda t: _alike(words, t))[0]
     clustered = per_line.join(templates, "leaf").select(
-        F.xxhash64("line").alias("line_hash"), "lo", "hi", "first", "short",
-        F.xxhash64(F.when(member, F.col("template")).otherwise(F.col("line"))).alias("cluster"))
+        F.xxhash64("line").alias("line_hash"), "lo", "hi", "first", "short", F.xxhash64("leaf", template).alias("cluster"))
     clusters = clustered.groupBy("cluster").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("first")["text_hash"].alias("keeper")
     ).where("lo <> hi").select("cluster", "keeper")
@@ -106,9 +121,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
     least = max(LEAST_TEXTS, math.ceil(SHARE * docs.select(F.xxhash64(text)).distinct().count()))
-    found = staged(recurring_lines(docs, least, text), "recurring_lines")
-    places = staged(_lines(docs, text).select("text_hash", F.xxhash64("line").alias("line_hash")).distinct().join(
-        found, "line_hash"), "recurring_places")
+    lines = staged(_shared_leaves(docs, text, least), "lines_of_shared_leaves")
+    found = staged(recurring_lines(lines), "recurring_lines")
+    places = staged(lines.select("text_hash", F.xxhash64("line").alias("line_hash")).join(found, "line_hash"), "recurring_places")
     rare = staged(places.where("short_cluster IS NOT NULL").select("short_cluster", "text_hash").distinct().groupBy(
         "short_cluster").count().where(F.col("count") < least).select("short_cluster"), "rare_short_lines")
     here = F.col("text_hash") == F.col("keeper")
@@ -116,16 +131,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         places.join(rare, "short_cluster", "left_anti").groupBy("text_hash").agg(
             F.collect_set(F.when(~here, F.col("line_hash"))).alias("_dropped"),
             F.collect_set(F.when(here, F.col("line_hash"))).alias("_kept")).where(F.size("_dropped") > 0), "dropped_lines")
-    joined = docs.select(*kept, F.xxhash64(text).alias("text_hash")).join(dropped, "text_hash", "left")
+    marked = mark_wanted(docs.select(*kept, F.xxhash64(text).alias("text_hash")), "text_hash", dropped.select("text_hash"))
+    joined = marked.where("_wanted").join(dropped, "text_hash", "left")
     lines = F.split(text, "\n")
     # array_join leaves out the lines that are null.
     left = F.transform(lines, _what_stays)
     changed = F.filter(F.zip_with(lines, left, lambda a, b: ~a.eqNullSafe(b)), lambda x: x)
     touched = F.col("_dropped").isNotNull()
-    return joined.select(
+    return marked.where("NOT _wanted").select(*kept, F.lit(0).alias("n_dropped")).unionByName(joined.select(
         *[F.when(touched, F.array_join(left, "\n")).otherwise(F.col(c)).alias(c) if c == text else c for c in kept],
         F.when(touched, F.size(changed)).otherwise(0).alias("n_dropped"),
-    )
+    ))
 
 
 def _what_stays(line: Column) -> Column:
