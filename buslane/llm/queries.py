@@ -6,12 +6,16 @@ as a whole and returns one row per document, page, vector or piece.
 
 from __future__ import annotations
 
+import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.llm import fingerprints, line_templates, mixing, packing, perplexity, secrets, set_join, sharding, url_rules, vector_join
+from buslane.llm import (
+    exact_copies, fingerprints, line_templates, mixing, packing, perplexity, secrets, set_join, sharding, token_alignment, url_rules,
+    vector_join,
+)
 from buslane.tables import table_path
 
 SEQUENCE_TOKENS = 1024
@@ -108,3 +112,15 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to three quarters or more."""
     return set_join.link_texts(read_table(spark, data_dir, "documents"))
+
+
+def link_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the one that is kept of all with the same text."""
+    found = exact_copies.link_copies(read_table(spark, data_dir, "documents"))
+    return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document. Their files are in the folder TOKENIZER_DIR names."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *files)
