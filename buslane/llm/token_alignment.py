@@ -31,7 +31,7 @@ from buslane.plans.staging import staged, staged_by
 # Text aligned together in one task. The arrays for it take several times as much memory.
 BLOCK_BYTES = 32_000_000
 # Text encoded in one call.
-CALL_CHARACTERS = 500_000
+CALL_CHARACTERS = 100_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -113,7 +113,7 @@ class Aligner:
         same = all(b"".join([v.tokens[i] for i in ids]) == data
                    for v, ids in ((self.tokens_a, ids_a), (self.tokens_b, ids_b)))
         if same:
-            spans = np.array(encoding.offsets)[:, 1]
+            spans = np.array([end for _, end in encoding.offsets])
             if len(data) > len(text) + 1:
                 codes = np.frombuffer((" " + text).encode("utf-32-le"), np.uint32)
                 spans = np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))[spans - 1]
@@ -121,8 +121,10 @@ class Aligner:
             ends_a = self.tokens_a.ends(a, spans)
             ends_b = self.tokens_b.ends(b, np.array([p.end for p in pieces]) + 1)
             stops = np.cumsum([len(s.encode()) + 1 for s in stretches])
-            both = np.intersect1d(ends_a, ends_b, assume_unique=True)
-            same = len(stretches) == 1 or np.isin(stops, both, assume_unique=True).all()
+            ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+            first = np.append(True, ends[1:] > ends[:-1])
+            both, ends = ends[~first], ends[first]
+            same = np.array_equal(both[np.searchsorted(both, stops)], stops)
         if not same:
             # Some stretch is not read back as it was, or not apart from its neighbours.
             if len(stretches) == 1:
@@ -135,7 +137,6 @@ class Aligner:
             groups.append(",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]))
             i, k = j, m
         # Between two neighbouring ends of any kind lies exactly one overlap.
-        ends = np.union1d(ends_a, ends_b)
         pairs = (a[np.searchsorted(ends_a, ends)] << 32) | b[np.searchsorted(ends_b, ends)]
         last = np.stack([np.searchsorted(e, stops, "right") for e in (ends_a, ends_b, both, ends)], axis=1)
         first = np.concatenate([np.zeros((1, len(COUNTS)), np.int64), last[:-1]])
@@ -163,9 +164,9 @@ def _unpacked(data: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(data.as_buffer()).read_all()
 
 
-def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of each run of values; run i lies between offsets i and i + 1."""
-    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])
+def _sums(values: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the values at each run of places; run i lies between offsets i and i + 1."""
+    return np.array([values[places[i:j]].sum(axis=0) for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
 
 
 def _offsets(sizes: list[int] | np.ndarray) -> np.ndarray:
@@ -196,7 +197,7 @@ class _Block:
         hashes = [hashlib.sha256(";".join([groups[s] for s in d.tolist()]).encode()).hexdigest() if len(d) else "" for d in documents]
         starts = _offsets([len(d) for d in documents])
         stretches = np.concatenate([np.zeros(0, np.int32), *documents])
-        totals = {name: pa.array(_sums(counts[stretches, k], starts)) for k, name in enumerate(COUNTS)}
+        totals = {name: pa.array(c) for name, c in zip(COUNTS, _sums(counts, stretches, starts).T)}
         pairs, places = np.unique(linked, return_inverse=True)
         sizes = counts[:, COUNTS.index("n_links")]
         often = np.bincount(places, np.repeat(np.bincount(stretches, minlength=len(sizes)), sizes), len(pairs)).astype(np.int64)
@@ -232,17 +233,17 @@ def _blocks(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataF
 def _score(counts: pa.Table, blocks: pa.Table) -> pa.Table:
     """A block's documents with the sums of their links' corpus-wide counts, and how many of them are the best."""
     order = np.argsort(counts["pair"].to_numpy())
-    values = {"n_best": counts["best"].to_numpy()[order], "count_sum": counts["count"].to_numpy()[order]}
+    values = np.stack([counts[name].to_numpy()[order] for name in ("best", "count")], axis=1)
     documents = _unpacked(blocks["documents"][0]).combine_chunks()
-    links = _unpacked(blocks["links"][0]).combine_chunks()["places"].chunk(0) if len(order) else None
+    links = _unpacked(blocks["links"][0]).combine_chunks()["places"]
     stretches = documents["stretches"].chunk(0)
-    documents = documents.drop_columns("stretches")
-    for name, value in values.items():
-        # The links name the block's pairs by their place in ascending order.
-        sums = np.zeros(len(documents), np.int64) if links is None else _sums(
-            _sums(value[links.values.to_numpy()], links.offsets.to_numpy())[stretches.values.to_numpy()], stretches.offsets.to_numpy())
-        documents = documents.append_column(name, pa.array(sums))
-    return documents
+    # The links name the block's pairs by their place in ascending order.
+    totals = np.zeros((1, 2), np.int64)
+    if len(links):
+        places, offsets = links.chunk(0).values.to_numpy(), links.chunk(0).offsets.to_numpy()
+        totals = np.stack([np.diff(np.append(0, np.cumsum(v[places]))[offsets]) for v in values.T], axis=1)
+    n_best, count_sum = _sums(totals, stretches.values.to_numpy(), stretches.offsets.to_numpy()).T
+    return documents.drop_columns("stretches").append_column("n_best", pa.array(n_best)).append_column("count_sum", pa.array(count_sum))
 
 
 def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
