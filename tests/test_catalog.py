@@ -26,3 +26,20 @@ def test_database_lists_its_tables_with_columns_and_counts(spark, sf0001):
     got = {r["table_name"]: (r["columns"], r["row_count"]) for r in catalog.analytics_database(spark, sf0001).collect()}
     published = queries.published_tables(spark, sf0001)
     assert got == {t: (df.columns, df.count()) for t, df in published.items()}
+
+
+def test_database_replaces_what_has_its_names_and_nothing_else(spark, sf0001):
+    # Made-up earlier contents: a table, a view, and two names that are not among the seven.
+    spark.sql("CREATE DATABASE IF NOT EXISTS bus_mixed")
+    spark.range(3).write.mode("overwrite").saveAsTable("bus_mixed.trips")
+    spark.range(4).write.mode("overwrite").saveAsTable("bus_mixed.quarantine")
+    spark.sql("CREATE OR REPLACE VIEW bus_mixed.routes AS SELECT 1 AS x")
+    spark.sql("CREATE OR REPLACE VIEW bus_mixed.notes AS SELECT 2 AS x")
+    expected = {r["table_name"]: r["row_count"] for r in catalog.analytics_database(spark, sf0001, "bus_mixed").collect()}
+    assert expected == {t: df.count() for t, df in queries.published_tables(spark, sf0001).items()}
+    assert spark.table("bus_mixed.trips").dtypes == queries.published_tables(spark, sf0001)["trips"].dtypes
+    assert spark.table("bus_mixed.quarantine").count() == 4 and spark.table("bus_mixed.notes").count() == 1
+    before = sorted(map(tuple, spark.sql("SHOW TABLES IN bus_mixed").collect()))
+    assert sum(name.startswith("trips_before_") for _, name, _ in before) == 1
+    again = {r["table_name"]: r["row_count"] for r in catalog.analytics_database(spark, sf0001, "bus_mixed").collect()}
+    assert again == expected and sorted(map(tuple, spark.sql("SHOW TABLES IN bus_mixed").collect())) == before

@@ -33,6 +33,19 @@ def test_columns_by_name_quotes_and_tokens(spark):
     ]
 
 
+def test_files_may_differ_in_column_order(spark):
+    # Made-up delivery of three files.
+    headers = ["route_id,route_name,start_stop,end_stop,distance_km", "distance_km,end_stop,start_stop,route_name,route_id,depot",
+               "route_id,route_name,start_stop,end_stop,distance_km"]
+    lines = ["1,A - B,A,B,10", "20,D,C,C - D,2,north", "3,E - F,E,F,30"]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, (header, line) in enumerate(zip(headers, lines)):
+        with open(f"{folder}/part {i}.csv", "w") as file:
+            file.write(f"{header}\n{line}\n")
+    assert sorted(map(tuple, read_delivered_csv(spark, folder, "routes").collect())) == [
+        (1, "A - B", "A", "B", "10"), (2, "C - D", "C", "D", "20"), (3, "E - F", "E", "F", "30")]
+
+
 def test_too_many_fields_fail(spark):
     path = _write(spark, ["route_id,route_name,start_stop,end_stop,distance_km", "1,A,B,C,10,extra"])
     with pytest.raises(Exception):
