@@ -403,24 +403,69 @@ def run_csv_typed_load(spark: SparkSession, data_dir: str, csv_paths: dict[str,
 
 # ---- keyed merge -----------------------------------------------------------
 
+# Keys that lie together in one folder of a keyed table, as a power of two.
+KEY_RANGE_BITS = 20
 
-def merge_latest(ts: TableSet, table: str, batch: DataFrame, winner: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge a batch into a keyed table: per key, the winning row stays. Returns the merged table.
 
-    The merged rows are written as a new version, which replaces the current
-    one when it is complete. A merge that stops part way leaves the table as
+def _range_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def read_keyed(ts: TableSet, table: str, schema, ranges: set[str] | None = None) -> DataFrame:
+    """A keyed table's rows, or those of some of its key ranges; none before the first merge."""
+    current = ts.manifest()
+    folders = current["tables"].get(table, []) if current else []
+    wanted = [folder for folder in folders if ranges is None or _range_of(folder) in ranges]
+    return ts.spark.read.schema(schema).parquet(*wanted) if wanted else ts.spark.createDataFrame([], schema)
+
+
+def merge_latest(ts: TableSet, table: str, batch: DataFrame, winner: Callable[[DataFrame], DataFrame],
+                 range_bits: int = KEY_RANGE_BITS, beside: dict[str, str] | None = None) -> DataFrame:
+    """Merge a batch into a keyed table: per key (the first column), the winning row stays. Returns the merged table.
+
+    The table is kept in folders by key range. Only ranges that the batch
+    has keys of are read and written anew; the manifest then names the new
+    folders beside the old ones. A merge that stops part way leaves the table as
     it was and can be rerun. The winner is an aggregate (max over an ordering
     struct), so merging is idempotent and independent of batch order, and a
-    key with many reports is combined before the shuffle.
+    key with many reports is combined before the shuffle. `beside` names
+    further tables to commit together with the merge.
     """
-    current = ts.manifest()
-    rows = batch
-    if current is not None:
-        rows = ts.spark.read.schema(batch.schema).parquet(current["tables"][table]).unionByName(batch)
+    key_range = F.coalesce(F.shiftright(F.col(batch.columns[0]), range_bits), F.lit(0)).alias("key_range")
+    touched = {str(r[0]) for r in batch.select(key_range).distinct().collect()}
+    rows = read_keyed(ts, table, batch.schema, touched).unionByName(batch)
     run = new_run_id()
-    path = ts.write(run, table, winner(rows).select(*batch.columns))
-    ts.commit(run, {table: path})
-    return ts.spark.read.schema(batch.schema).parquet(path)
+    path = ts.table_path(run, table)
+    # Each range goes to as many tasks as its size asks for.
+    winner(rows).select(*batch.columns, key_range).hint("rebalance", "key_range").write.mode("errorifexists").partitionBy(
+        "key_range").parquet(path)
+    tables = (ts.manifest() or {"tables": {}})["tables"]
+    folders = [f for f in tables.get(table, []) if _range_of(f) not in touched] + [f"{path}/key_range={r}" for r in sorted(touched)]
+    ts.commit(run, {**tables, table: folders, **(beside or {})})
+    return read_keyed(ts, table, batch.schema)
+
+
+def merge_delivered(spark: SparkSession, data_dir: str, table: str, winner: Callable[[DataFrame], DataFrame],
+                    range_bits: int = KEY_RANGE_BITS) -> DataFrame:
+    """A keyed table kept from a delivered table's clean rows: only files not merged yet are read.
+
+    When a merged file was replaced or removed, its rows can't be told from the
+    table's others, and a new table is begun.
+    """
+    files = delivered_files(spark, data_dir, (table,))
+    begun = table_set(spark, data_dir, f"keyed/{RULES_VERSION}/{table}")
+    last = begun.manifest()
+    ts = TableSet(spark, last["info"]["root"]) if last else None
+    merged = spark.read.parquet(ts.current()["files"]) if ts and ts.manifest() else None
+    if merged is None or not merged.join(files, files.columns, "left_anti").isEmpty():
+        run = new_run_id()
+        ts, merged = TableSet(spark, f"{begun.root}/from-{run}"), files.limit(0)
+        begun.commit(run, {}, {"root": ts.root})
+    new = [r["path"] for r in files.join(merged, files.columns, "left_anti").select("path").collect()]
+    if new:
+        listed = ts.write(new_run_id(), "files", files)
+        return merge_latest(ts, table, CLEANERS[table](read_raw(spark, data_dir, table, new)), winner, range_bits, {"files": listed})
+    return read_keyed(ts, table, CLEANERS[table](read_raw(spark, data_dir, table)).schema)
 
 
 # ---- appended deliveries ----------------------------------------------------

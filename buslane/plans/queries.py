@@ -29,7 +29,6 @@ from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, published_tables, raw_tables
 from buslane.plans.staging import staged
 from buslane.sources.raw import read_raw
-from buslane.sources.versioned import TableSet
 from buslane.streaming.ingest import HourlyDelay, IngestStream, RouteDayLoad
 from buslane.tables import table_path
 
@@ -516,17 +515,13 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current trips: the clean reports merged into the data folder's table, the latest report of a trip wins."""
-    ts = TableSet(spark, jobs.standing_folder(spark, data_dir, "trips", "trip_upsert"))
-    return jobs.merge_latest(ts, "trips", clean_tables(spark, data_dir)["trips"], operations.trip_upsert_winner)
+    """Current trips: newly delivered reports merged into the data folder's table, the latest report of a trip wins."""
+    return jobs.merge_delivered(spark, data_dir, "trips", operations.trip_upsert_winner)
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current head counts: the clean counts merged into the data folder's table, the latest recount wins."""
-    ts = TableSet(spark, jobs.standing_folder(spark, data_dir, "passenger_load", "load_upsert"))
-    return jobs.merge_latest(
-        ts, "passenger_load", clean_tables(spark, data_dir)["passenger_load"], operations.load_upsert_winner
-    )
+    """Current head counts: newly delivered counts merged into the data folder's table, the latest recount wins."""
+    return jobs.merge_delivered(spark, data_dir, "passenger_load", operations.load_upsert_winner)
 
 
 # ---- streams -----------------------------------------------------------------
