@@ -30,8 +30,8 @@ REASONS = ("not_null", "too_long", "duplicate_key", "orphan")
 INT_MEASURES = ("distance_km", "stop_order", "capacity", "passenger_count")
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast a clean table to its published types; values that do not fit become null."""
+def conform(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cast a clean table to its published types; values that do not fit become null. Columns `keep` stay as they are."""
     types = SPECS[table].published_types
     cols = []
     for name in SPECS[table].columns:
@@ -46,7 +46,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         else:
             c = c.try_cast(t)
         cols.append(c.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def _first_reason(checks: list[tuple[str, object]]):
@@ -57,14 +57,21 @@ def _first_reason(checks: list[tuple[str, object]]):
     return out.otherwise(F.lit(None).cast("string"))
 
 
-def flag_table(df: DataFrame, table: str, published_parents: dict[str, DataFrame]) -> DataFrame:
-    """The conformed table with a `reason` column: null when the row may be published."""
+def flag_table(df: DataFrame, table: str, published_parents: dict[str, DataFrame], keep: tuple[str, ...] = (),
+               taken: DataFrame | None = None) -> DataFrame:
+    """The conformed table with a `reason` column: null when the row may be published.
+
+    Columns `keep` are carried along. `taken` has keys, each once, that rows elsewhere hold as well.
+    """
     spec = SPECS[table]
-    typed = conform(df, table)
+    typed = conform(df, table, keep)
     key = spec.key
 
     # Keys hardly repeat, so counting over them needs one scan and one even shuffle.
     flagged = typed.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
+    if taken is not None:
+        elsewhere = taken.select(key, F.lit(True).alias("_taken"))
+        flagged = flagged.join(elsewhere, key, "left").withColumn("_dup", F.col("_dup") | F.col("_taken").isNotNull())
 
     checks: list[tuple[str, object]] = []
     any_null = F.lit(False)
@@ -88,7 +95,7 @@ def flag_table(df: DataFrame, table: str, published_parents: dict[str, DataFrame
         orphan = orphan | (F.col(fk.column).isNotNull() & F.col(flag).isNull())
     checks.append(("orphan", orphan))
 
-    return flagged.select(*spec.columns, _first_reason(checks).alias("reason"))
+    return flagged.select(*spec.columns, *keep, _first_reason(checks).alias("reason"))
 
 
 def flag_all(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -71,13 +71,22 @@ def _names(routes: DataFrame, *extra) -> DataFrame:
     return routes.select("route_id", "route_name", *extra)
 
 
-def delayed_routes(trips: DataFrame, routes: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Route names with the highest mean trip delay (2 dp), their worst delay and trip count."""
-    per_route = trips.groupBy("route_id").agg(
+def route_delays(trips: DataFrame, *keys: str) -> DataFrame:
+    """route_id, delay_sum, max_delay, trips; further keys split the sums."""
+    return trips.groupBy("route_id", *keys).agg(
         F.sum("delay_minutes").cast("bigint").alias("delay_sum"),
         F.max("delay_minutes").alias("max_delay"),
         F.count(F.lit(1)).alias("trips"),
     )
+
+
+def delayed_routes(trips: DataFrame, routes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Route names with the highest mean trip delay (2 dp), their worst delay and trip count."""
+    return rank_delays(route_delays(trips), routes, k)
+
+
+def rank_delays(per_route: DataFrame, routes: DataFrame, k: int = TOP_K) -> DataFrame:
+    """delayed_routes from the sums of route_delays()."""
     per_name = (
         per_route.join(_names(routes), "route_id")
         .groupBy("route_name")
@@ -98,9 +107,13 @@ def delayed_routes(trips: DataFrame, routes: DataFrame, k: int = TOP_K) -> DataF
 
 def occupancy_by_capacity(loads, trips, routes, buses) -> DataFrame:
     """Mean head count and occupancy per route name and bus capacity, over load x bus pairs."""
+    return occupancy(route_loads(trips, loads), routes, buses)
+
+
+def occupancy(per_route: DataFrame, routes: DataFrame, buses: DataFrame) -> DataFrame:
+    """occupancy_by_capacity from the sums of route_loads()."""
     fleet = buses.groupBy("route_id", "capacity").agg(F.count(F.lit(1)).alias("buses"))
-    per_route = route_loads(trips, loads).select("route_id", "load_rows", "passengers")
-    pairs = per_route.join(fleet, "route_id").join(_names(routes), "route_id")
+    pairs = per_route.select("route_id", "load_rows", "passengers").join(fleet, "route_id").join(_names(routes), "route_id")
     grouped = pairs.groupBy("route_name", "capacity").agg(
         F.sum(_wide("passengers") * F.col("buses")).alias("pair_passengers"),
         F.sum(_wide("load_rows") * F.col("buses")).alias("pair_rows"),
@@ -117,17 +130,23 @@ def occupancy_by_capacity(loads, trips, routes, buses) -> DataFrame:
 
 def underutilized_routes(loads, trips, routes, buses, k: int = TOP_K) -> DataFrame:
     """The k route-name and capacity pairs with the lowest occupancy (not capped at 100)."""
-    return (
-        occupancy_by_capacity(loads, trips, routes, buses)
-        .orderBy(F.asc("occupancy_pct"), F.asc("route_name"), F.asc("capacity"))
-        .limit(k)
-    )
+    return lowest_occupancy(route_loads(trips, loads), routes, buses, k)
+
+
+def lowest_occupancy(per_route: DataFrame, routes: DataFrame, buses: DataFrame, k: int = TOP_K) -> DataFrame:
+    """underutilized_routes from the sums of route_loads()."""
+    pairs = occupancy(per_route, routes, buses)
+    return pairs.orderBy(F.asc("occupancy_pct"), F.asc("route_name"), F.asc("capacity")).limit(k)
 
 
 def hourly_passengers(trips: DataFrame, loads: DataFrame) -> DataFrame:
     """hour_of_day of scheduled_time, avg_passengers (1 dp), total_trips = load rows."""
-    per_trip = trip_loads(trips, loads, F.hour("scheduled_time").alias("hour_of_day"))
-    per_hour = per_trip.groupBy("hour_of_day").agg(
+    return hour_means(trip_loads(trips, loads, F.hour("scheduled_time").alias("hour_of_day")))
+
+
+def hour_means(sums: DataFrame) -> DataFrame:
+    """hourly_passengers from sums of load_rows and passengers with their hour_of_day."""
+    per_hour = sums.groupBy("hour_of_day").agg(
         F.sum("passengers").alias("passengers"), F.sum("load_rows").alias("total_trips")
     )
     return per_hour.select(
@@ -139,11 +158,12 @@ def hourly_passengers(trips: DataFrame, loads: DataFrame) -> DataFrame:
 
 def peak_hours(trips: DataFrame, loads: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k hours of the day with the highest mean head count; all dates pooled."""
-    return (
-        hourly_passengers(trips, loads)
-        .orderBy(F.desc("avg_passengers"), F.asc("hour_of_day"))
-        .limit(k)
-    )
+    return busiest_hours(hourly_passengers(trips, loads), k)
+
+
+def busiest_hours(means: DataFrame, k: int = TOP_K) -> DataFrame:
+    """peak_hours from the means of every hour."""
+    return means.orderBy(F.desc("avg_passengers"), F.asc("hour_of_day")).limit(k)
 
 
 def route_profit(fuel, routes, trips, loads, fare: int = FARE_RUPEES, fan_out: bool = True):
@@ -158,11 +178,16 @@ def route_profit(fuel, routes, trips, loads, fare: int = FARE_RUPEES, fan_out: b
     fan_out=False counts each bill and each head count once; a name needs
     at least one bill and one head count over its route ids.
     """
+    return profit(fuel, routes, route_loads(trips, loads), fare, fan_out)
+
+
+def profit(fuel: DataFrame, routes: DataFrame, per_route: DataFrame, fare: int = FARE_RUPEES, fan_out: bool = True) -> DataFrame:
+    """route_profit from the sums of route_loads()."""
     bills = fuel.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("bills"),
         F.sum(F.col("fuel_cost").cast("decimal(38,2)")).alias("fuel_sum"),
     )
-    per_route = route_loads(trips, loads).select("route_id", "load_rows", "passengers")
+    per_route = per_route.select("route_id", "load_rows", "passengers")
     if fan_out:
         pairs = bills.join(per_route, "route_id")
         fuel_total = F.sum(F.col("fuel_sum") * F.col("load_rows").cast("decimal(20,0)"))
@@ -216,8 +241,13 @@ def graded_routes(trips, routes, loads, by_distance: bool = True) -> DataFrame:
     A trip weighs once per head count, so the mean delay differs from the
     delay report's. by_distance=True groups by name and distance, False by name only.
     """
+    return grades(route_loads(trips, loads), routes, by_distance)
+
+
+def grades(per_route: DataFrame, routes: DataFrame, by_distance: bool = True) -> DataFrame:
+    """graded_routes from the sums of route_loads()."""
     keys = ["route_name", "distance_km"] if by_distance else ["route_name"]
-    per_route = route_loads(trips, loads).join(_names(routes, "distance_km"), "route_id")
+    per_route = per_route.join(_names(routes, "distance_km"), "route_id")
     grouped = per_route.groupBy(*keys).agg(
         F.sum("weighted_delay").alias("d"),
         F.sum("load_rows").alias("n"),
@@ -236,9 +266,11 @@ def graded_routes(trips, routes, loads, by_distance: bool = True) -> DataFrame:
 
 def route_performance(trips, routes, loads) -> DataFrame:
     """Grades per route name and distance, ordered by grade then mean delay."""
-    return graded_routes(trips, routes, loads, by_distance=True).orderBy(
-        "performance_status", "avg_delay", "route_name", "distance_km"
-    )
+    return order_grades(graded_routes(trips, routes, loads, by_distance=True))
+
+
+def order_grades(graded: DataFrame) -> DataFrame:
+    return graded.orderBy("performance_status", "avg_delay", "route_name", "distance_km")
 
 
 def hub_coverage(routes: DataFrame) -> DataFrame:
@@ -264,13 +296,8 @@ def delayed_routes_ci(trips, routes, k: int = TOP_K) -> DataFrame:
 
     The group shows its smallest spelling in code-point order.
     """
-    per_route = trips.groupBy("route_id").agg(
-        F.sum("delay_minutes").cast("bigint").alias("delay_sum"),
-        F.max("delay_minutes").alias("max_delay"),
-        F.count(F.lit(1)).alias("trips"),
-    )
     per_name = (
-        per_route.join(_names(routes), "route_id")
+        route_delays(trips).join(_names(routes), "route_id")
         .groupBy(F.collate("route_name", CASE_ACCENT_INSENSITIVE).alias("_group"))
         .agg(
             F.min("route_name").alias("route_name"),

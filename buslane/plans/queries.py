@@ -18,6 +18,7 @@ from buslane.operators import (
     demand,
     enrich,
     fleet,
+    knock_on,
     models,
     network,
     operations,
@@ -409,6 +410,17 @@ def fleet_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_rebalance(p["routes"], p["buses"], p["trips"], p["passenger_load"])
 
 
+def knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay that each trip took over from its bus's previous trip, and the trip where it began."""
+    p = published_tables(spark, data_dir)
+    return knock_on.knock_on_delay(p["trips"], p["buses"], spark.read.parquet(table_path(data_dir, "duties")))
+
+
+def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trips and mean delay per route as known at its close and as known now."""
+    return knock_on.month_close_revisions(clean_tables(spark, data_dir)["trips"])
+
+
 # ---- network ---------------------------------------------------------------
 
 
