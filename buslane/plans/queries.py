@@ -30,6 +30,7 @@ from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, published_tables, raw_tables
 from buslane.plans.staging import staged
 from buslane.sources.raw import read_raw
+from buslane.streaming.bunching import BunchingAlerts
 from buslane.streaming.ingest import HourlyDelay, IngestStream, RouteDayLoad
 from buslane.tables import table_path
 
@@ -579,3 +580,12 @@ def stream_route_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stream.extra.append(route_day)
     stream.run(_arriving(data_dir, "passenger_load"))
     return route_day.result(published_tables(spark, data_dir)["trips"])
+
+
+def bunching_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that ran within two minutes of another of their route, alerted from the trip stream."""
+    stream = _stream(spark, data_dir, "trips", "bunching")
+    alerts = BunchingAlerts(stream)
+    stream.extra.append(alerts)
+    stream.run(_arriving(data_dir, "trips"))
+    return alerts.result()
