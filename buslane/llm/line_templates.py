@@ -47,9 +47,12 @@ def _words(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def _leaf(line: Column) -> Column:
+def _spaces(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+
+
+def _leaf(line: Column, spaces: Column) -> Column:
     """Hash of the path to a line's leaf: its number of words and its first words, <*> for those with a digit."""
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
     return F.xxhash64(spaces, F.regexp_replace(F.substring_index(line, " ", DEPTH), "[^ ]*[0-9][^ ]*", "<*>"))
 
 
@@ -58,12 +61,12 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
     pieces = F.filter(_pieces(F.col(text)), lambda p: ~_short(p))
     lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
                         F.explode(F.array_union(F.split(text, "\n"), pieces)).alias("line"))
-    return lines.where(F.col("line").rlike(r"\p{L}")).select(
-        "doc_id", "text_hash", "line", _short(F.col("line")).alias("short"), _leaf(F.col("line")).alias("leaf"))
+    return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("spaces", _spaces(F.col("line"))).select(
+        "doc_id", "text_hash", "line", (F.col("spaces") < LEAST_WORDS - 1).alias("short"), _leaf(F.col("line"), F.col("spaces")).alias("leaf"))
 
 
 def _short(line: Column) -> Column:
-    return ~line.rlike(f"^(?:[^ ]*+ ){{{LEAST_WORDS - 1}}}")
+    return _spaces(line) < LEAST_WORDS - 1
 
 
 def _alike(words: Column, template: Column) -> Column:
