@@ -18,6 +18,7 @@ All of it is built from SQL functions on columns.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ DEPTH = 4
 SIMILARITY = 0.8
 # A piece of a line: at least LEAST_WORDS words, up to the end of a sentence; the last may be shorter.
 # Every piece begins where the one before ended, so long texts are read once.
-PIECE = rf"\G(?!\z)(?:\n|(?<=[.!?]) )?((?:[^ \n]*+ ){{{LEAST_WORDS - 1}}}[^\n]*?[.!?](?= )|[^\n]*+)"
+PIECE = (rf"\G(?!\z)(?:\n|(?<=[.!?]) )?((?:[^ \n]*+ ){{{LEAST_WORDS - 1}}}"
+         r"[^\n.!?]*+(?:[.!?](?! )[^\n.!?]*+)*+[.!?](?= )|[^\n]*+)")
 
 
 def _pieces(text: Column) -> Column:
@@ -136,24 +138,33 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             F.collect_set(F.when(here, F.col("line_hash"))).alias("_kept")).where(F.size("_dropped") > 0), "dropped_lines")
     marked = mark_wanted(docs.select(*kept, F.xxhash64(text).alias("text_hash")), "text_hash", dropped.select("text_hash"))
     joined = marked.where("_wanted").join(dropped, "text_hash", "left")
-    lines = F.split(text, "\n")
-    # array_join leaves out the lines that are null.
-    left = F.transform(lines, _what_stays)
-    changed = F.filter(F.zip_with(lines, left, lambda a, b: ~a.eqNullSafe(b)), lambda x: x)
     touched = F.col("_dropped").isNotNull()
+    # A column of its own, so that it is worked out once; array_join leaves out the lines that are null.
+    joined = joined.withColumn("_left", F.when(touched, F.transform(F.split(text, "\n"), _what_stays)))
+    changed = F.filter(F.zip_with(F.split(text, "\n"), "_left", lambda a, b: ~a.eqNullSafe(b)), lambda x: x)
     return marked.where("NOT _wanted").select(*kept, F.lit(0).alias("n_dropped")).unionByName(joined.select(
-        *[F.when(touched, F.array_join(left, "\n")).otherwise(F.col(c)).alias(c) if c == text else c for c in kept],
+        *[F.when(touched, F.array_join("_left", "\n")).otherwise(F.col(c)).alias(c) if c == text else c for c in kept],
         F.when(touched, F.size(changed)).otherwise(0).alias("n_dropped"),
     ))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _what_stays(line: Column) -> Column:
     """The line without its dropped pieces, or null if none is left.
 
     Of a dropped line, the pieces stay that other documents lost because this one has them.
     """
-    whole = F.array_contains("_dropped", F.xxhash64(line))
-    pieces = _pieces(line)
-    stay = F.filter(pieces, lambda p: F.when(whole, F.array_contains("_kept", F.xxhash64(p))).otherwise(
-        _short(p) | ~F.array_contains("_dropped", F.xxhash64(p))))
-    return F.when(F.size(stay) == F.size(pieces), line).when(F.size(stay) > 0, F.array_join(stay, " "))
+    def stays(whole: Column) -> Callable[[Column], Column]:
+        return lambda p: F.when(whole, F.array_contains("_kept", F.xxhash64(p))).otherwise(
+            _short(p) | ~F.array_contains("_dropped", F.xxhash64(p)))
+
+    def left(pieces: Column) -> Column:
+        whole = F.array_contains("_dropped", F.xxhash64(line))
+        return _once(F.filter(pieces, stays(whole)), lambda stay: F.when(F.size(stay) == F.size(pieces), line).when(
+            F.size(stay) > 0, F.array_join(stay, " ")))
+
+    return _once(_pieces(line), left)
