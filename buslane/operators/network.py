@@ -166,7 +166,7 @@ def stop_edges(route_stops: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise an iteration's result in the checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -212,12 +212,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     number of rounds; each round is a few shuffles over the edge list and
     ends with a checkpoint. It stops when a round changes no edge.
     """
-    current = _checkpointed(
+    current = checkpointed(
         edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
     )
     before, now = None, _edge_signature(current)
     while now != before and now[0]:
-        current = _checkpointed(_small_star(_large_star(current)))
+        current = checkpointed(_small_star(_large_star(current)))
         before, now = now, _edge_signature(current)
     # In a star every leaf b points at its component's smallest node a.
     leaves = current.select(F.col("b").alias("node"), F.col("a").alias("component"))
@@ -245,9 +245,9 @@ def transfer_hops(route_stops: DataFrame, origin: int = CENTRAL_TERMINUS) -> Dat
     checkpointed; the search ends when a level reaches no new stop.
     """
     served = route_stops.select("route_id", "stop_id").distinct()
-    served = _checkpointed(served)
+    served = checkpointed(served)
     spark: SparkSession = served.sparkSession
-    reached = _checkpointed(
+    reached = checkpointed(
         served.select("stop_id").where(F.col("stop_id") == origin).distinct()
         .select("stop_id", F.lit(0).alias("hops"))
     )
@@ -259,16 +259,16 @@ def transfer_hops(route_stops: DataFrame, origin: int = CENTRAL_TERMINUS) -> Dat
         routes_now = frontier.join(served, "stop_id").select("route_id").distinct().join(
             boarded, "route_id", "left_anti"
         )
-        routes_now = _checkpointed(routes_now)
-        boarded = _checkpointed(boarded.unionByName(routes_now))
+        routes_now = checkpointed(routes_now)
+        boarded = checkpointed(boarded.unionByName(routes_now))
         new_stops = (
             routes_now.join(served, "route_id")
             .select("stop_id")
             .distinct()
             .join(reached.select("stop_id"), "stop_id", "left_anti")
         )
-        new_stops = _checkpointed(new_stops)
-        reached = _checkpointed(reached.unionByName(new_stops.select("stop_id", F.lit(hop).alias("hops"))))
+        new_stops = checkpointed(new_stops)
+        reached = checkpointed(reached.unionByName(new_stops.select("stop_id", F.lit(hop).alias("hops"))))
         frontier = new_stops
     return reached.select("stop_id", F.col("hops").cast("int").alias("hops"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from buslane.operators import (
     charts,
     cleaning,
+    closures,
     demand,
     enrich,
     fleet,
@@ -25,6 +26,7 @@ from buslane.operators import (
     publish,
     quality,
     reports,
+    shifts,
 )
 from buslane.plans import jobs
 from buslane.plans.inputs import clean_tables, published_tables, raw_tables
@@ -398,6 +400,12 @@ def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.passenger_forecast(staged(demand.route_days(p["trips"], p["passenger_load"]), "route_days"))
 
 
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of steady weekly demand per route, and how far each lies from the one before."""
+    p = published_tables(spark, data_dir)
+    return shifts.demand_shifts(p["passenger_load"], p["trips"])
+
+
 def vehicle_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy of each bus over the trips it really ran."""
     p = published_tables(spark, data_dir)
@@ -451,6 +459,11 @@ def transfer_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.transfer_hops(published_tables(spark, data_dir)["route_stops"])
 
 
+def stop_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops cut off from the central terminus, or farther from it, while each stop is closed."""
+    return closures.stop_closures(published_tables(spark, data_dir)["route_stops"])
+
+
 # ---- models ----------------------------------------------------------------
 
 
