@@ -9,8 +9,10 @@ number of documents:
   program "fewest configurations that cover the histogram" is solved by
   multiplicative weights: each round, a knapsack dynamic program finds the
   configuration worth most, and the lengths it covers lose value;
-* the solution is rounded down to whole sequences, and the few pieces left
-  over go where they fit best.
+* whole sequences are rounded from it at its final prices: the longest piece
+  left gets the company worth most, as many times over as pieces allow. Only
+  where that company needs more pieces of a length than are left, the
+  sequence is filled as far as possible instead.
 
 Pieces are numbered within their length, and a piece's number says which
 sequence it belongs to and where.
@@ -32,15 +34,18 @@ from pyspark.sql import functions as F
 from buslane.llm.numbering import numbered
 from buslane.plans.staging import staged
 
-ROUNDS = 600
+ROUNDS = 150
 LEARNING_RATE = 0.1
 
 
 # ---- planning on the histogram ---------------------------------------------
 
 
-def _best_configuration(values: np.ndarray, capacity: int) -> Counter:
-    """The multiset of lengths with the greatest total value that fits (unbounded knapsack)."""
+def _fullest(values: np.ndarray, capacity: int) -> np.ndarray:
+    """For each room up to capacity, a length in the multiset worth most that fits there (unbounded knapsack).
+
+    0 stands for a room that is worth no more than the next smaller one.
+    """
     lengths = np.flatnonzero(values)
     best = np.zeros(capacity + 1)
     choice = np.zeros(capacity + 1, np.int64)
@@ -52,65 +57,71 @@ def _best_configuration(values: np.ndarray, capacity: int) -> Counter:
             best[room], choice[room] = worth[i], fitting[i]
         else:
             best[room] = best[room - 1]
-    found, room = Counter(), capacity
+    return choice
+
+
+def _lengths_in(choice: np.ndarray, room: int) -> list[int]:
+    """The multiset that `choice` stands for in a room."""
+    found = []
     while room > 0:
         if choice[room]:
-            found[int(choice[room])] += 1
-            room -= int(choice[room])
-        else:
-            room -= 1
+            found.append(int(choice[room]))
+        room -= int(choice[room]) or 1
     return found
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS) -> list[tuple[tuple, int]]:
-    """(lengths in one sequence, number of such sequences), covering the histogram exactly."""
-    left = np.zeros(capacity + 1, np.int64)
-    for length, n in histogram.items():
-        left[length] = n
-    plan: list[tuple[tuple, int]] = []
-    if left[capacity]:
-        plan.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
-    demand = left.astype(float)
+def configuration_prices(demand: np.ndarray, capacity: int, rounds: int = ROUNDS) -> np.ndarray:
+    """What a piece of each length is worth in the linear program "fewest configurations that cover the demand".
+
+    A length's price starts at its share of a sequence. Each round uses the
+    configuration worth most until it has covered one of its lengths, and
+    lowers the prices of what it covers.
+    """
     present = demand > 0
-    if not present.any():
-        return plan
-    # A length's price starts at its share of a sequence; being covered lowers it.
+    share = np.arange(capacity + 1) / capacity
     covered = np.zeros(capacity + 1)
-    use: dict[tuple, float] = {}
-    base = np.arange(capacity + 1) / capacity
+    price = np.where(present, share, 0.0)
     for _ in range(rounds):
-        price = np.where(present, base * np.exp(-LEARNING_RATE * (covered - covered[present].min())), 0.0)
-        config = _best_configuration(price, capacity)
+        config = Counter(_lengths_in(_fullest(price, capacity), capacity))
         step = min(demand[length] / n for length, n in config.items())
         for length, n in config.items():
             covered[length] += n * step / demand[length]
-        key = tuple(sorted(config.elements(), reverse=True))
-        use[key] = use.get(key, 0.0) + step
-    # Scaled so that no length is covered more than once.
-    scale = covered.max()
-    # Fullest configurations first: rounding then leaves small pieces, which fit anywhere.
-    for config, amount in sorted(use.items(), key=lambda c: (-sum(c[0]), c[0])):
+        price = np.where(present, share * np.exp(-LEARNING_RATE * (covered - covered[present].min())), 0.0)
+    return price
+
+
+def plan_packing(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS) -> list[tuple[tuple, int]]:
+    """(lengths in one sequence, number of such sequences), covering the histogram exactly."""
+    left = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        left[length] = n
+    plan: list[tuple[tuple, int]] = []
+
+    def use(config: list[int]) -> bool:
+        """Take a configuration as often as the pieces left allow."""
         counts = Counter(config)
-        times = min(int(amount / scale + 1e-9), min(int(left[length]) // n for length, n in counts.items()))
-        if times > 0:
-            plan.append((config, times))
+        times = min(int(left[length]) // n for length, n in counts.items())
+        if times:
+            plan.append((tuple(config), times))
             for length, n in counts.items():
                 left[length] -= times * n
-    return plan + _pack_rest(left, capacity)
+        return times > 0
 
-
-def _pack_rest(left: np.ndarray, capacity: int) -> list[tuple[tuple, int]]:
-    """The remaining lengths, longest first: each new sequence is filled as far as it goes, many times over."""
-    plan = []
+    if left[capacity]:
+        use([capacity])
+    if not left.any():
+        return plan
+    price = configuration_prices(left.astype(float), capacity, rounds)
     while left.any():
+        # The best configuration with each length, longest first, until one needs more pieces than there are.
+        choice = _fullest(np.where(left > 0, price, 0.0), capacity)
         longest = int(np.flatnonzero(left)[-1])
-        config = [longest, *_fill(left, longest, capacity - longest)]
-        counts = Counter(config)
-        times = min(int(left[length]) // n for length, n in counts.items())
-        plan.append((tuple(config), times))
-        for length, n in counts.items():
-            left[length] -= times * n
+        if not use([longest, *_lengths_in(choice, capacity - longest)]):
+            use([longest, *_fill(left, longest, capacity - longest)])
+            continue
+        for length in map(int, np.flatnonzero(left)[::-1]):
+            if left[length] and not use([length, *_lengths_in(choice, capacity - length)]):
+                break
     return plan
 
 
