@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -152,6 +153,18 @@ def test_perplexity_rejects_what_reads_unlike_trusted_text(spark, nothing):
     assert perplexity.score_quality(nothing, labels).count() == 0
 
 
+def test_every_trusted_text_teaches_the_model_and_is_judged_by_the_others(spark):
+    # Made-up texts, each with a word of its own.
+    texts = [" ".join(_prose(i, 60)) + f" {i * 7919 + 10**9:x}" * 20 for i in range(40)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id bigint, quality int, toxic int")
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + texts)], "doc_id bigint, text string, lang string")
+    rows = {r["doc_id"]: r for r in perplexity.score_quality(docs, labels).collect()}
+    # The copies have no label, so the model that judges them knows their text.
+    assert all(rows[i + 40]["perplexity"] < 0.9 * rows[i]["perplexity"] for i in range(40))
+    limit = np.quantile([math.ceil(rows[i]["score"] * 1000) / 1000 for i in range(40)], perplexity.QUANTILE)
+    assert all(math.isclose(r["quality_limit"], limit) for r in rows.values())
+
+
 def test_near_copies_match_a_comparison_of_all_pairs(spark, nothing, monkeypatch):
     monkeypatch.setattr(set_join, "TASK_TEXTS", 4)
     rng, texts = random.Random(5), []
