@@ -14,14 +14,16 @@ before anything is written:
 * parents are decided first, so children are checked against what is
   actually published.
 
-References are checked by joins with the published keys of the parent.
-Adaptive execution broadcasts these at run time when they fit and falls back
-to a shuffle join when they do not.
+Only keys and references are compared between rows. What fails, usually
+little, is then joined to the whole rows: it is broadcast when it fits, so
+the rows of a large table stay where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslane.tables import SPECS, TABLES
@@ -57,44 +59,47 @@ def _first_reason(checks: list[tuple[str, object]]):
     return out.otherwise(F.lit(None).cast("string"))
 
 
+def _failing_keys(typed: DataFrame, table: str, published_parents: dict[str, DataFrame], taken: DataFrame | None) -> DataFrame:
+    """(column, value), each once: keys that other rows hold as well, and references without a published parent."""
+    spec = SPECS[table]
+    key = F.col(spec.key).alias("value")
+    failing = typed.groupBy(key).count().where("count > 1").select("value")
+    if taken is not None:
+        failing = failing.union(taken.select(key)).distinct()
+    failing = failing.select(F.lit(spec.key).alias("column"), "value")
+    for fk in spec.foreign_keys:
+        parents = published_parents[fk.parent].select(F.col(fk.parent_column).alias("value"))
+        orphans = typed.select(F.col(fk.column).alias("value")).distinct().join(parents, "value", "left_anti")
+        failing = failing.unionByName(orphans.select(F.lit(fk.column).alias("column"), "value"))
+    return failing.where("value IS NOT NULL")
+
+
 def flag_table(df: DataFrame, table: str, published_parents: dict[str, DataFrame], keep: tuple[str, ...] = (),
-               taken: DataFrame | None = None) -> DataFrame:
+               taken: DataFrame | None = None, store: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
     """The conformed table with a `reason` column: null when the row may be published.
 
-    Columns `keep` are carried along. `taken` has keys, each once, that rows elsewhere hold as well.
+    Columns `keep` are carried along. `taken` has keys that rows elsewhere
+    hold as well. `store(rows, name)` may keep the failing keys as a table; their
+    size is then known before the whole rows are joined with them.
     """
     spec = SPECS[table]
     typed = conform(df, table, keep)
-    key = spec.key
+    failing = store(_failing_keys(typed, table, published_parents, taken), f"failing_keys_{table}")
+    references = [fk.column for fk in spec.foreign_keys]
+    flagged = typed
+    for c in (spec.key, *references):
+        flagged = flagged.join(failing.where(F.col("column") == c).select(F.col("value").alias(c), F.lit(True).alias(f"_{c}_fails")), c, "left")
 
-    # Keys hardly repeat, so counting over them needs one scan and one even shuffle.
-    flagged = typed.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
-    if taken is not None:
-        elsewhere = taken.select(key, F.lit(True).alias("_taken"))
-        flagged = flagged.join(elsewhere, key, "left").withColumn("_dup", F.col("_dup") | F.col("_taken").isNotNull())
-
-    checks: list[tuple[str, object]] = []
     any_null = F.lit(False)
     for c in spec.columns:
         any_null = any_null | F.col(c).isNull()
-    checks.append(("not_null", any_null))
-
     too_long = F.lit(False)
     for c, n in spec.max_lengths.items():
         too_long = too_long | (F.length(c) > n)
-    checks.append(("too_long", too_long))
-    checks.append(("duplicate_key", F.col("_dup")))
-
     orphan = F.lit(False)
-    for i, fk in enumerate(spec.foreign_keys):
-        flag = f"_parent{i}"
-        parent_keys = published_parents[fk.parent].select(
-            F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(flag)
-        )
-        flagged = flagged.join(parent_keys, fk.column, "left")
-        orphan = orphan | (F.col(fk.column).isNotNull() & F.col(flag).isNull())
-    checks.append(("orphan", orphan))
-
+    for c in references:
+        orphan = orphan | F.col(f"_{c}_fails").isNotNull()
+    checks = [("not_null", any_null), ("too_long", too_long), ("duplicate_key", F.col(f"_{spec.key}_fails").isNotNull()), ("orphan", orphan)]
     return flagged.select(*spec.columns, *keep, _first_reason(checks).alias("reason"))
 
 

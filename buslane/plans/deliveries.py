@@ -134,9 +134,9 @@ def _judge_again(ts: TableSet, run: str, table: str, folders: dict[str, str], de
     near = [r[0] for r in near.distinct().collect()]
     part = _deliveries(ts, table, {d: folders[d] for d in near}).drop("reason").unionByName(new)
     far = _deliveries(ts, table, {d: f for d, f in folders.items() if d not in deliveries and d not in near})
-    taken = far.select(key).join(part.select(key), key, "left_semi").distinct()
+    taken = far.select(key).join(part.select(key), key, "left_semi")
     path = ts.table_path(run, table)
-    flag_table(part, table, parents, ("delivery",), taken).write.mode("errorifexists").partitionBy("delivery").parquet(path)
+    flag_table(part, table, parents, ("delivery",), taken, staged).write.mode("errorifexists").partitionBy("delivery").parquet(path)
     written = [*near, *[r[0] for r in new.select("delivery").distinct().collect()]]
     return {d: f for d, f in folders.items() if d not in deliveries and d not in near} | {d: f"{path}/delivery={d}" for d in written}
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from buslane.operators import publish, reports
 from buslane.operators.cleaning import CLEANERS
+from buslane.plans.staging import staged
 from buslane.session import state_root
 from buslane.sources.raw import delivered_path, read_raw, read_raw_tables
 from buslane.sources.versioned import TableSet, new_run_id
@@ -213,7 +214,7 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame])
 
     def validate(t: str) -> str:
         parents = {fk.parent: published[fk.parent] for fk in SPECS[t].foreign_keys}
-        flagged = publish.flag_table(clean[t], t, parents)
+        flagged = publish.flag_table(clean[t], t, parents, store=staged)
         state = F.coalesce("reason", F.lit("published")).alias("state")
         flagged.select(*SPECS[t].columns, state).write.mode("errorifexists").partitionBy("state").parquet(
             ts.table_path(run, t))
@@ -499,10 +500,13 @@ def append_rows(ts: TableSet, table: str, delivery: DataFrame) -> None:
     rows = ts.spark.read.schema(published_schema(table)).parquet(path)
     if not rows.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.columns])).isEmpty():
         raise ValueError(f"{table}: the delivery has missing values")
-    keys = rows.select(spec.key)
-    if not keys.groupBy(spec.key).count().where("count > 1").isEmpty():
+    # Old and new keys are brought together once, for both checks.
+    keys = rows.select(spec.key, F.lit(1).alias("new")).union(read_appended(ts, table).select(spec.key, F.lit(0)))
+    found = keys.groupBy(spec.key).agg(F.sum("new").alias("new"), F.count(F.lit(1)).alias("n")).agg(
+        F.max("new").alias("most"), F.bool_or((F.col("new") > 0) & (F.col("n") > F.col("new"))).alias("taken")).collect()[0]
+    if (found["most"] or 0) > 1:
         raise ValueError(f"{table}: the delivery repeats values of {spec.key}")
-    if not keys.join(read_appended(ts, table).select(spec.key), spec.key, "left_semi").isEmpty():
+    if found["taken"]:
         raise ValueError(f"{table}: the table already has some of the delivered values of {spec.key}")
     tables = (ts.manifest() or {"tables": {}})["tables"]
     ts.commit(run, {**tables, table: [*tables.get(table, []), path]})

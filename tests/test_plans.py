@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from buslane.operators import reports
+from buslane.operators.publish import flag_table
 from buslane.plans import queries
 from buslane.plans.inputs import clean_tables, clean_tables_lazy, published_tables, published_tables_lazy
+from buslane.plans.staging import staged
 
 PLANNED = [
     "delayed_routes", "underutilized_routes", "peak_hours", "route_profit", "route_profit_corrected",
@@ -74,3 +76,10 @@ def test_profile_measured_by_clean_job_equals_profile_pass(spark, sf0001):
     ts, _, _ = jobs.run_clean(spark, sf0001)
     measured = sorted(map(tuple, ts.read("_profile").collect()))
     assert direct == measured
+
+
+def test_large_tables_are_validated_where_they_lie(spark, sf0001):
+    """Only keys are compared between rows; the rows themselves are not shuffled for it."""
+    published, clean = published_tables(spark, sf0001), clean_tables(spark, sf0001)
+    plan = _plan(flag_table(clean["passenger_load"], "passenger_load", published, store=staged))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Window" not in plan
