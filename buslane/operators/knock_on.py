@@ -9,10 +9,10 @@ from buslane.operators.fleet import current_duties
 
 
 def _carried(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """bus_id, day and the last `value` (null ones left out) of the bus before that day."""
-    per_day = rows.groupBy("bus_id", "day").agg(F.max(value).alias("_last"))
-    before = Window.partitionBy("bus_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select("bus_id", "day", F.last("_last", ignorenulls=True).over(before).alias(name))
+    """bus_id, year and the last `value` (null ones left out) of the bus before that year."""
+    per_year = rows.groupBy("bus_id", "year").agg(F.max(value).alias("_last"))
+    before = Window.partitionBy("bus_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    return per_year.select("bus_id", "year", F.last("_last", ignorenulls=True).over(before).alias(name))
 
 
 def knock_on_delay(trips: DataFrame, buses: DataFrame, duties: DataFrame) -> DataFrame:
@@ -21,22 +21,22 @@ def knock_on_delay(trips: DataFrame, buses: DataFrame, duties: DataFrame) -> Dat
     A trip inherits the minutes by which the previous one ran past its own
     scheduled start, up to its own delay. source_trip_id follows the
     inheritance back to a trip that inherited nothing, over any number of
-    trips. A bus's day is ordered in one task, and what the days before
-    left is carried over as one row per day.
+    trips. A bus's year is ordered in one task, and what the years before
+    left is carried over as one row per year.
     """
     runs = trips.join(current_duties(duties, trips, buses), "trip_id").select(
-        "trip_id", "bus_id", "delay_minutes", "scheduled_time", "actual_time", F.to_date("scheduled_time").alias("day"))
-    so_far = Window.partitionBy("bus_id", "day").orderBy("scheduled_time", "trip_id")
+        "trip_id", "bus_id", "delay_minutes", "scheduled_time", "actual_time", F.year("scheduled_time").alias("year"))
+    so_far = Window.partitionBy("bus_id", "year").orderBy("scheduled_time", "trip_id")
     run = F.struct("scheduled_time", "trip_id", "actual_time")
-    linked = runs.withColumn("_here", F.lag(run).over(so_far)).join(_carried(runs, run, "_earlier"), ["bus_id", "day"])
+    linked = runs.withColumn("_here", F.lag(run).over(so_far)).join(_carried(runs, run, "_earlier"), ["bus_id", "year"])
     previous = F.coalesce("_here", "_earlier")
     overlap = F.timestamp_diff("SECOND", "scheduled_time", previous["actual_time"]) / 60
     inherited = F.greatest(F.least(overlap, F.col("delay_minutes").cast("double")), F.lit(0.0))
-    judged = linked.select("trip_id", "bus_id", "day", "scheduled_time", "delay_minutes", previous["trip_id"].alias("previous_trip_id"),
+    judged = linked.select("trip_id", "bus_id", "year", "scheduled_time", "delay_minutes", previous["trip_id"].alias("previous_trip_id"),
                            F.when(previous.isNull(), 0.0).otherwise(inherited).alias("inherited_minutes"))
     source = F.when(F.col("inherited_minutes") == 0, F.struct("scheduled_time", "trip_id"))
     traced = judged.withColumn("_source", F.last(source, ignorenulls=True).over(so_far)).join(
-        _carried(judged, source, "_earlier"), ["bus_id", "day"])
+        _carried(judged, source, "_earlier"), ["bus_id", "year"])
     return traced.select("trip_id", "bus_id", "previous_trip_id", "delay_minutes", "inherited_minutes",
                          F.coalesce("_source", "_earlier")["trip_id"].alias("source_trip_id"))
 

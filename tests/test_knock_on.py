@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from buslane.operators.knock_on import knock_on_delay, month_close_revisions
+from pyspark.sql import functions as F
+
+from buslane.operators.knock_on import _carried, knock_on_delay, month_close_revisions
 
 TRIPS = "trip_id bigint, route_id bigint, scheduled_time timestamp_ntz, actual_time timestamp_ntz, delay_minutes int, logged_at timestamp_ntz"
 
@@ -31,6 +33,21 @@ def test_delay_is_followed_back_to_where_it_began(spark):
         (14, 1, 13, 0, 0.0, 14), (20, 2, None, 4, 0.0, 20)]
 
 
+def test_one_row_per_bus_and_year_is_carried_over(spark):
+    # Made-up runs of one bus, late from the last evening of a year into the next, after a year without any.
+    at = dt.datetime
+    runs = [(1, at(2023, 3, 1, 8), at(2023, 3, 1, 8)), (2, at(2025, 12, 30, 8), at(2025, 12, 30, 8)),
+            (3, at(2025, 12, 31, 23, 50), at(2026, 1, 1, 0, 20)), (4, at(2026, 1, 1, 0, 10), at(2026, 1, 1, 0, 30)),
+            (5, at(2026, 1, 1, 0, 25), at(2026, 1, 1, 0, 40))]
+    trips = spark.createDataFrame([(i, 7, s, a, int((a - s).total_seconds() // 60), a) for i, s, a in runs], TRIPS)
+    duties = spark.createDataFrame([(i, i, 1, s) for i, s, _ in runs], "duty_id bigint, trip_id bigint, bus_id bigint, logged_at timestamp_ntz")
+    found = knock_on_delay(trips, spark.createDataFrame([(1,)], "bus_id bigint"), duties)
+    assert sorted((r.trip_id, r.previous_trip_id, r.inherited_minutes, r.source_trip_id) for r in found.collect()) == [
+        (1, None, 0.0, 1), (2, 1, 0.0, 2), (3, 2, 0.0, 3), (4, 3, 10.0, 3), (5, 4, 5.0, 3)]
+    driven = trips.select(F.lit(1).alias("bus_id"), F.year("scheduled_time").alias("year"), "trip_id")
+    assert sorted(map(tuple, _carried(driven, F.col("trip_id"), "before").collect())) == [(1, 2023, None), (1, 2025, 1), (1, 2026, 3)]
+
+
 def test_reports_after_the_close_revise_a_month(spark):
     # Trip 1 is corrected in the next month, trip 2 is moved to June and another route, trip 3 comes late.
     trips = spark.createDataFrame([
