@@ -35,7 +35,7 @@ from buslane.llm.grouping import Groups
 from buslane.llm.id_filter import mark_wanted
 from buslane.llm.words import mix, shingle_sets
 from buslane.operators.network import connected_components
-from buslane.plans.staging import staged
+from buslane.plans.staging import staged, staged_by
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that comparisons stay in whole numbers.
@@ -223,6 +223,13 @@ def _document_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
         read, "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, bits binary")
 
 
+def _bitmaps(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """set_id, size and bits of the shared sets, kept in buckets so that joins by set_id do not shuffle them again."""
+    # Few bitmaps of other sets get through, and they do no harm.
+    drawn = mark_wanted(sets.where("bits IS NOT NULL"), "set_id", shared.select("set_id")).where("_wanted")
+    return staged_by(drawn.groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "bitmaps", "set_id")
+
+
 def _sorted_cells(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     """The rows sorted by cell, and the row numbers of each."""
     order = table.sort_by([(c, "ascending") for c in [*_PLACE, "rep"]])
@@ -320,9 +327,7 @@ def link_texts(docs: DataFrame) -> DataFrame:
     named = sets.where(F.col("set_id").isNotNull() & F.col("doc_id").isNotNull())
     reps = named.groupBy("set_id").agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"))
     shared = staged(_cells(named).join(reps, "set_id"), "shared_cells")
-    bitmaps = staged(
-        named.where("bits IS NOT NULL").join(shared.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(
-            F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "bitmaps")
+    bitmaps = _bitmaps(named, shared)
 
     # One cell per text, the largest; cells in parts meet again, one text per group, as long as that makes them smaller.
     first = shared.groupBy("rep", "set_id").agg(F.max(F.struct("n", "cell")).alias("most")).select(

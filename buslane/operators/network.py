@@ -173,29 +173,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Every edge (a, b) with a replaced by the smallest of a and all its neighbours; edges can repeat."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(smallest, "u")
-    return out.select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")).where(
-        F.col("a") != F.col("b")
-    ).distinct()
+    return edges.join(smallest, edges["a"] == smallest["u"]).select(F.col("m").alias("a"), "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    lower = both.where(F.col("v") < F.col("u"))
-    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
-    linked = lower.join(smallest, "u")
-    moved = linked.select(F.col("v").alias("x"), "m").unionByName(
-        smallest.select(F.col("u").alias("x"), "m")
-    )
-    return moved.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
-        F.col("a") != F.col("b")
-    ).distinct()
+    """Every b linked to the smallest of its lower neighbours, and so are the other lower neighbours."""
+    linked = edges.withColumn("m", F.min("a").over(Window.partitionBy("b")))
+    return linked.select(F.col("m").alias("a"), F.when(F.col("a") == F.col("m"), F.col("b")).otherwise(F.col("a")).alias("b")).distinct()
 
 
 def _edge_signature(edges: DataFrame) -> tuple:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from buslane.operators import reports
+from buslane.llm import set_join
+from buslane.operators import network, reports
 from buslane.operators.publish import flag_table
 from buslane.plans import queries
 from buslane.plans.inputs import clean_tables, clean_tables_lazy, published_tables, published_tables_lazy
@@ -83,3 +84,25 @@ def test_large_tables_are_validated_where_they_lie(spark, sf0001):
     published, clean = published_tables(spark, sf0001), clean_tables(spark, sf0001)
     plan = _plan(flag_table(clean["passenger_load"], "passenger_load", published, store=staged))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Window" not in plan
+
+
+def _shuffles(spark, df) -> int:
+    """Shuffles in the plan when no table is small enough to be broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(df).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_round_of_components_shuffles_edges_few_times(spark):
+    edges = network.checkpointed(spark.createDataFrame([(1, 2), (2, 3), (5, 9)], "a bigint, b bigint"))
+    assert _shuffles(spark, network._small_star(network._large_star(edges))) <= 5
+
+
+def test_bitmaps_are_not_shuffled_for_joins(spark):
+    sets = spark.createDataFrame([(1, 7, bytearray(8)), (1, 8, bytearray(8))], "n_shingles bigint, set_id bigint, bits binary")
+    wanted = spark.createDataFrame([(7,), (8,)], "set_id bigint")
+    bitmaps = set_join._bitmaps(sets, wanted)
+    assert _shuffles(spark, wanted.join(bitmaps, "set_id")) == 1
