@@ -61,8 +61,9 @@ def _leaf(line: Column, spaces: Column) -> Column:
 def _lines(docs: DataFrame, text: str) -> DataFrame:
     """doc_id, text_hash, line, short and leaf of every distinct line with a letter and every piece that is not short."""
     pieces = F.filter(_pieces(F.col(text)), lambda p: ~_short(p))
-    lines = docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
-                        F.explode(F.array_union(F.split(text, "\n"), pieces)).alias("line"))
+    # Beside explode() the text would be hashed once for every line.
+    hashed = docs.select("doc_id", text, F.xxhash64(text).alias("text_hash"))
+    lines = hashed.select("doc_id", "text_hash", F.explode(F.array_union(F.split(text, "\n"), pieces)).alias("line"))
     return lines.where(F.col("line").rlike(r"\p{L}")).withColumn("spaces", _spaces(F.col("line"))).select(
         "doc_id", "text_hash", "line", (F.col("spaces") < LEAST_WORDS - 1).alias("short"), _leaf(F.col("line"), F.col("spaces")).alias("leaf"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from buslane.llm import set_join
+from buslane.llm import line_templates, set_join
 from buslane.operators import network, reports
 from buslane.operators.publish import flag_table
 from buslane.plans import queries
@@ -106,3 +106,9 @@ def test_bitmaps_are_not_shuffled_for_joins(spark):
     wanted = spark.createDataFrame([(7,), (8,)], "set_id bigint")
     bitmaps = set_join._bitmaps(sets, wanted)
     assert _shuffles(spark, wanted.join(bitmaps, "set_id")) == 1
+
+
+def test_a_text_is_hashed_once_and_not_for_every_line(spark):
+    docs = spark.createDataFrame([(1, "one line\nand another")], "doc_id bigint, text string")
+    above, below = _plan(line_templates._lines(docs, "text")).split("Generate")
+    assert "xxhash64(text" in below and "xxhash64(text" not in above
