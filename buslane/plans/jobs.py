@@ -26,7 +26,7 @@ from buslane.operators.cleaning import CLEANERS
 from buslane.plans.staging import staged
 from buslane.session import state_root
 from buslane.sources.raw import delivered_path, read_raw, read_raw_tables
-from buslane.sources.versioned import TableSet, new_run_id
+from buslane.sources.versioned import PACKED, TableSet, new_run_id
 from buslane.tables import SPECS, TABLES
 
 REPORTS = (
@@ -216,7 +216,7 @@ def run_publish(spark: SparkSession, data_dir: str, clean: dict[str, DataFrame])
         parents = {fk.parent: published[fk.parent] for fk in SPECS[t].foreign_keys}
         flagged = publish.flag_table(clean[t], t, parents, store=staged)
         state = F.coalesce("reason", F.lit("published")).alias("state")
-        flagged.select(*SPECS[t].columns, state).write.mode("errorifexists").partitionBy("state").parquet(
+        flagged.select(*SPECS[t].columns, state).write.mode("errorifexists").options(**PACKED).partitionBy("state").parquet(
             ts.table_path(run, t))
         path = f"{ts.table_path(run, t)}/state=published"
         # Without a row to publish the folder is missing: it then gets an empty table.

@@ -63,6 +63,10 @@ def new_run_id() -> str:
     return f"{stamp}.{now % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
 
 
+# Whole tables are written once and kept, so they are packed tighter than Spark does by default.
+PACKED = {"compression": "zstd"}
+
+
 @dataclass
 class TableSet:
     """One named set of tables (clean, published, reports, ...) under a root folder."""
@@ -76,7 +80,8 @@ class TableSet:
     def write(self, run_id: str, table: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
         """Write one table of a run; fails if that run already wrote it."""
         path = self.table_path(run_id, table)
-        df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+        packed = PACKED if fmt == "parquet" else {}
+        df.write.mode("errorifexists").format(fmt).options(**{**packed, **options}).save(path)
         return path
 
     def commit(self, run_id: str, tables: dict[str, str], info: dict | None = None) -> None:

@@ -34,3 +34,13 @@ def test_commit_makes_a_run_current_and_later_runs_win(spark):
 def test_run_ids_sort_in_start_order():
     ids = [new_run_id() for _ in range(1000)]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+def test_tables_take_less_room_than_by_default(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(100_000).selectExpr("id", "id * 7919 % 1000 AS passengers")
+    rows.write.parquet(f"{root}/default")
+    packed = TableSet(spark, f"{root}/set").write(new_run_id(), "a", rows)
+    size = {p: spark.read.format("binaryFile").load(p).selectExpr("sum(length)").first()[0] for p in (packed, f"{root}/default")}
+    assert size[packed] < 0.9 * size[f"{root}/default"]
+    assert spark.read.parquet(packed).exceptAll(rows).isEmpty()
